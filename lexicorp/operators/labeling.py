@@ -99,11 +99,17 @@ class Lexicon:
         return F.map_from_arrays(F.lit(keys), F.lit([d[k] for k in keys]))
 
     def keyword_hits(self, words: Column) -> Column:
-        """Distinct keywords matched by a document's words (lemmatized)."""
+        """Distinct keywords matched by a document's words (lemmatized).
+
+        ``array_intersect`` hashes the word forms that can match, so each
+        document costs time linear in its length; only the few words that do
+        match are then looked up in the (linear-scan) map literal.
+        """
         assert self.inline
-        kw_map = self._map_literal(self._word_to_keyword or {})
-        mapped = F.transform(words, lambda w: F.try_element_at(kw_map, w))
-        return F.array_distinct(F.filter(mapped, lambda x: x.isNotNull()))
+        table = self._word_to_keyword or {}
+        found = F.array_intersect(words, F.lit(sorted(table)).cast("array<string>"))
+        kw_map = self._map_literal(table)
+        return F.array_distinct(F.transform(found, lambda w: F.element_at(kw_map, w)))
 
     def topic_scores(self, hits: Column) -> Column:
         """array<struct<topic, priority, score>> for every topic with at least one hit."""
@@ -130,11 +136,18 @@ class Lexicon:
         ).otherwise(F.struct(F.lit(OTHER).alias("label"), F.lit(0).alias("score")))
 
     def lemma_set(self, words: Column) -> Column:
-        """Sorted distinct lemmas of a word array (inline dictionary)."""
+        """Sorted distinct lemmas of a word array (inline dictionary).
+
+        Words that are not listed forms pass through (``array_except``); the
+        listed forms present (``array_intersect``) are replaced by their lemma.
+        """
         if not self.lemma_map_inline():
-            raise ValueError("lemma dictionary exceeds the inline bound; use lemma_sets_by_join")
-        lm = self._map_literal(self._lemma_map or {})
-        return F.array_sort(F.array_distinct(F.transform(words, lambda w: F.coalesce(F.try_element_at(lm, w), w))))
+            raise ValueError("lemma dictionary exceeds the inline bound; use the relational plan")
+        table = self._lemma_map or {}
+        forms = F.lit(sorted(table)).cast("array<string>")
+        lm = self._map_literal(table)
+        replaced = F.transform(F.array_intersect(words, forms), lambda w: F.element_at(lm, w))
+        return F.array_sort(F.array_union(F.array_except(words, forms), replaced))
 
     # ---- relational form --------------------------------------------------------------------
     def topic_scores_by_join(self, docs: DataFrame, key_cols: list[str], words_col: str = "words") -> DataFrame:

@@ -2,6 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    IndexToString,
+    Normalizer,
+    StringIndexerModel,
+)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,3 +25,117 @@ def label_index_table(labelled_rows: DataFrame) -> DataFrame:
     per = labelled_rows.where(F.col("label").isNotNull()).groupBy("label").agg(F.count("*").alias("documents"))
     idx = F.row_number().over(Window.orderBy(F.desc("documents"), F.asc("label"))) - 1
     return per.select("label", "documents", idx.cast("double").alias("label_index"))
+
+
+# ---- pipelines -----------------------------------------------------------------------------------
+
+
+def ordered_labels(index_table: DataFrame) -> list[str]:
+    """Label names in class-index order (a list bounded by the number of topics)."""
+    return [r["label"] for r in index_table.orderBy("label_index").select("label").collect()]
+
+
+def presence_pipeline(terms: list[str], labels: list[str], tokens_col: str = "tokens") -> Pipeline:
+    """0/1 presence of each term -> multinomial logistic regression without penalty."""
+    if not terms:
+        raise ValueError("no usable feature terms were selected")
+    return Pipeline(
+        stages=[
+            CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col, outputCol="features", binary=True),
+            LogisticRegression(
+                featuresCol="features",
+                labelCol="label_idx",
+                family="multinomial",
+                regParam=0.0,
+                maxIter=100,
+                standardization=True,
+            ),
+            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
+        ]
+    )
+
+
+def tfidf_pipeline(vocab: list[str], idf_plus_one: list[float], labels: list[str], n_train: int,
+                   max_iter: int = 1000, tol: float = 1e-12) -> Pipeline:
+    """Counts of vocabulary terms -> x (idf + 1) -> unit L2 norm -> L2-penalized multinomial LR.
+
+    The objective sum(cross-entropy) + 0.5 * ||W||^2 (C = 1) equals Spark's
+    mean-loss objective with ``regParam = 1 / n_train`` and no standardization.
+    """
+    if not vocab:
+        raise ValueError("empty TF-IDF vocabulary")
+    return Pipeline(
+        stages=[
+            CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf"),
+            ElementwiseProduct(scalingVec=Vectors.dense(idf_plus_one), inputCol="tf", outputCol="raw"),
+            Normalizer(p=2.0, inputCol="raw", outputCol="features"),
+            LogisticRegression(
+                featuresCol="features",
+                labelCol="label_idx",
+                family="multinomial",
+                regParam=1.0 / max(n_train, 1),
+                elasticNetParam=0.0,
+                standardization=False,
+                maxIter=max_iter,
+                tol=tol,
+            ),
+            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
+        ]
+    )
+
+
+def index_labels(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Add ``label_idx`` (class index in ``labels`` order) for training.
+
+    Indexing stays outside the saved pipeline: a fitted model predicts from
+    text alone, and the class count is exactly ``len(labels)``.
+    """
+    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_idx", handleInvalid="skip")
+    return indexer.transform(df.where(F.col("label").isNotNull()))
+
+
+def save_model(model: PipelineModel, path: str, overwrite: bool) -> str:
+    """Save; with ``overwrite=False`` an existing model folder is kept as it is."""
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    try:
+        writer.save(path)
+    except Exception as exc:  # an existing folder without overwrite
+        if overwrite or "already exists" not in str(exc):
+            raise
+    return path
+
+
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: test_documents and the share predicted correctly."""
+    return predictions.agg(
+        F.count("*").alias("test_documents"),
+        F.coalesce(F.avg((F.col("predicted") == F.col("label")).cast("double")), F.lit(0.0)).alias("accuracy"),
+    )
+
+
+def confusion_matrix(predictions: DataFrame) -> DataFrame:
+    """(label, predicted, documents, precision, recall, f1) with per-class metrics of ``label``."""
+    pairs = predictions.groupBy("label", "predicted").agg(F.count("*").alias("documents"))
+    correct = pairs.where(F.col("label") == F.col("predicted")).select(F.col("label").alias("_c"), F.col("documents").alias("_tp"))
+    actual = pairs.groupBy("label").agg(F.sum("documents").alias("_actual"))
+    guessed = pairs.groupBy("predicted").agg(F.sum("documents").alias("_guessed")).withColumnRenamed("predicted", "_g")
+    out = (
+        pairs.join(F.broadcast(actual), "label")
+        .join(F.broadcast(correct), F.col("label") == F.col("_c"), "left")
+        .join(F.broadcast(guessed), F.col("label") == F.col("_g"), "left")
+    )
+    tp = F.coalesce(F.col("_tp"), F.lit(0)).cast("double")
+    precision = F.when(F.coalesce(F.col("_guessed"), F.lit(0)) > 0, tp / F.col("_guessed")).otherwise(F.lit(0.0))
+    recall = tp / F.col("_actual")
+    return out.select(
+        "label",
+        "predicted",
+        F.col("documents").cast("long").alias("documents"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+    ).withColumn(
+        "f1",
+        F.when((F.col("precision") + F.col("recall")) > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(F.lit(0.0)),
+    )
