@@ -15,6 +15,17 @@ from lexicorp.operators.ranking import global_rank
 from lexicorp.operators.stats import ngram_rows
 
 
+def _count_with_marker(grams: DataFrame, keys: list[str]) -> DataFrame:
+    """Occurrences per key, with ``_marker`` = 1 on the null-term document-marker rows.
+
+    The marker is an aggregate output, so filters on it stay above the
+    aggregation and every consumer shares one shuffle of the counts.
+    """
+    return grams.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.max(F.col("term").isNull().cast("int")).alias("_marker")
+    )
+
+
 def ngram_label_counts(labelled_token_rows: DataFrame, ns: list[int]) -> DataFrame:
     """(n, term, label, count, term_total, label_total, documents) over rows with >= n tokens.
 
@@ -25,13 +36,16 @@ def ngram_label_counts(labelled_token_rows: DataFrame, ns: list[int]) -> DataFra
     grams = rows.select(
         "n", "label", F.explode(F.concat("ngrams", F.array(F.lit(None).cast("string")))).alias("term")
     )
-    counted = grams.groupBy("n", "term", "label").agg(F.count("*").alias("count"))
-    docs = counted.where(F.col("term").isNull()).groupBy("n").agg(F.sum("count").alias("documents"))
-    pairs = counted.where(F.col("term").isNotNull())
-    label_totals = pairs.groupBy("n", "label").agg(F.sum("count").alias("label_total"))
+    counted = _count_with_marker(grams, ["n", "term", "label"])
+    docs = counted.groupBy("n").agg(F.sum(F.when(F.col("_marker") == 1, F.col("count"))).alias("documents"))
+    label_totals = counted.groupBy("n", "label").agg(
+        F.sum(F.when(F.col("_marker") == 0, F.col("count"))).alias("label_total")
+    )
+    pairs = counted.where(F.col("_marker") == 0).drop("_marker")
     with_term = pairs.withColumn("term_total", F.sum("count").over(Window.partitionBy("n", "term")))
+    lt = label_totals.withColumnRenamed("n", "_ln").withColumnRenamed("label", "_ll")
     return (
-        with_term.join(F.broadcast(label_totals), ["n", "label"])
+        with_term.join(F.broadcast(lt), (F.col("n") == F.col("_ln")) & F.col("label").eqNullSafe(F.col("_ll")))
         .join(F.broadcast(docs), "n")
         .select(
             "n",
@@ -57,10 +71,10 @@ def word_pmi_doc_prior(labelled_token_rows: DataFrame) -> DataFrame:
     """The document-prior PMI: log2(count * N / (term_total * label_documents)), ranked."""
     rows = labelled_token_rows.where(F.col("tokens").isNotNull())
     grams = rows.select("label", F.explode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("term"))
-    counted = grams.groupBy("term", "label").agg(F.count("*").alias("count"))
-    label_docs = counted.where(F.col("term").isNull()).select("label", F.col("count").alias("label_documents"))
+    counted = _count_with_marker(grams, ["term", "label"])
+    label_docs = counted.groupBy("label").agg(F.sum(F.when(F.col("_marker") == 1, F.col("count"))).alias("label_documents"))
     n_docs = label_docs.agg(F.sum("label_documents").alias("N"), F.lit(1).alias("_one"))
-    pairs = counted.where(F.col("term").isNotNull()).withColumn(
+    pairs = counted.where(F.col("_marker") == 0).drop("_marker").withColumn(
         "term_total", F.sum("count").over(Window.partitionBy("term"))
     )
     scored = (
@@ -92,12 +106,13 @@ def term_mutual_information(labelled_token_rows: DataFrame) -> DataFrame:
     """
     rows = labelled_token_rows.where(F.col("tokens").isNotNull() & F.col("label").isNotNull())
     present = rows.select("label", F.explode(F.concat(F.array_distinct("tokens"), F.array(F.lit(None).cast("string")))).alias("term"))
-    counted = present.groupBy("term", "label").agg(F.count("*").cast("double").alias("d_wl"))
-    label_docs = counted.where(F.col("term").isNull()).select("label", F.col("d_wl").alias("n_l"))
+    counted = _count_with_marker(present, ["term", "label"]).withColumn("d_wl", F.col("count").cast("double"))
+    label_docs = counted.groupBy("label").agg(F.sum(F.when(F.col("_marker") == 1, F.col("d_wl"))).alias("n_l"))
     n_all = label_docs.agg(F.sum("n_l").alias("N"), F.lit(1).alias("_one"))
+    ld = label_docs.withColumnRenamed("label", "_ll")
     pairs = (
-        counted.where(F.col("term").isNotNull())
-        .join(F.broadcast(label_docs), "label")
+        counted.where(F.col("_marker") == 0)
+        .join(F.broadcast(ld), F.col("label").eqNullSafe(F.col("_ll")))
         .withColumn("_one", F.lit(1))
         .join(F.broadcast(n_all), "_one")
     )

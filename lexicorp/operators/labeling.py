@@ -15,6 +15,7 @@ from a relational plan (explode, join, aggregate, join back).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,10 +94,12 @@ class Lexicon:
 
     @staticmethod
     def _map_literal(d: dict[str, str]) -> Column:
-        keys = sorted(d)
-        if not keys:
-            return F.create_map().cast("map<string,string>")
-        return F.map_from_arrays(F.lit(keys), F.lit([d[k] for k in keys]))
+        """A map literal, passed as one JSON string and folded to a constant by the optimizer."""
+        return F.from_json(F.lit(json.dumps(d, sort_keys=True)), "map<string,string>")
+
+    @staticmethod
+    def _array_literal(values: list[str]) -> Column:
+        return F.from_json(F.lit(json.dumps(sorted(values))), "array<string>")
 
     def keyword_hits(self, words: Column) -> Column:
         """Distinct keywords matched by a document's words (lemmatized).
@@ -107,7 +110,7 @@ class Lexicon:
         """
         assert self.inline
         table = self._word_to_keyword or {}
-        found = F.array_intersect(words, F.lit(sorted(table)).cast("array<string>"))
+        found = F.array_intersect(words, self._array_literal(list(table)))
         kw_map = self._map_literal(table)
         return F.array_distinct(F.transform(found, lambda w: F.element_at(kw_map, w)))
 
@@ -118,7 +121,7 @@ class Lexicon:
             F.struct(
                 F.lit(t.name).alias("topic"),
                 F.lit(t.priority).cast("int").alias("priority"),
-                F.size(F.array_intersect(hits, F.lit(list(t.keywords)))).cast("int").alias("score"),
+                F.size(F.array_intersect(hits, self._array_literal(list(t.keywords)))).cast("int").alias("score"),
             )
             for t in (self._topics or [])
         ]
@@ -144,7 +147,7 @@ class Lexicon:
         if not self.lemma_map_inline():
             raise ValueError("lemma dictionary exceeds the inline bound; use the relational plan")
         table = self._lemma_map or {}
-        forms = F.lit(sorted(table)).cast("array<string>")
+        forms = self._array_literal(list(table))
         lm = self._map_literal(table)
         replaced = F.transform(F.array_intersect(words, forms), lambda w: F.element_at(lm, w))
         return F.array_sort(F.array_union(F.array_except(words, forms), replaced))
@@ -173,13 +176,18 @@ def with_labels(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str
     """
     words = label_words(text_col)
     if lex.inline:
-        best = Lexicon.best_topic(lex.topic_scores(lex.keyword_hits(words)))
+        # Staged projections: hits and scores are referenced several times by the next
+        # step, so the optimizer keeps them as columns and computes each once per row.
         is_null = F.col(text_col).isNull()
+        staged = (
+            df.withColumn("_hits", lex.keyword_hits(words))
+            .withColumn("_scores", lex.topic_scores(F.col("_hits")))
+            .withColumn("_best", Lexicon.best_topic(F.col("_scores")))
+        )
         return (
-            df.withColumn("_best", best)
-            .withColumn("label", F.when(is_null, F.lit(None).cast("string")).otherwise(F.col("_best.label")))
+            staged.withColumn("label", F.when(is_null, F.lit(None).cast("string")).otherwise(F.col("_best.label")))
             .withColumn("score", F.when(is_null, F.lit(0)).otherwise(F.col("_best.score")).cast("int"))
-            .drop("_best")
+            .drop("_hits", "_scores", "_best")
         )
     keyed = df.select(*key_cols, text_col).dropDuplicates(key_cols).withColumn("words", words)
     scores = lex.topic_scores_by_join(keyed.where(F.col(text_col).isNotNull()), key_cols)
@@ -204,8 +212,8 @@ def topic_score_rows(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col:
     """One row per (key, topic) scoring at least 1: key..., topic, priority, score."""
     src = df.where(F.col(text_col).isNotNull())
     if lex.inline:
-        scores = lex.topic_scores(lex.keyword_hits(label_words(text_col)))
-        return src.select(*key_cols, F.explode(scores).alias("s")).select(
+        hits = src.withColumn("_hits", lex.keyword_hits(label_words(text_col)))
+        return hits.select(*key_cols, F.explode(lex.topic_scores(F.col("_hits"))).alias("s")).select(
             *key_cols, F.col("s.topic").alias("topic"), F.col("s.priority").alias("priority"), F.col("s.score").alias("score")
         )
     keyed = src.select(*key_cols, text_col).dropDuplicates(key_cols).withColumn("words", label_words(text_col))

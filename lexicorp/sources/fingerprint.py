@@ -54,7 +54,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small UTF-8 text file, or None if it is absent."""
-    if not path_exists(spark, path):
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
         return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+    stream = fs.open(hpath)
+    try:
+        data = stream.readAllBytes()
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the direct children of ``path`` (empty if it does not exist)."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
