@@ -32,11 +32,14 @@ def ngram_label_counts(labelled_token_rows: DataFrame, ns: list[int]) -> DataFra
     Each (row, n) contributes its n-grams and one null-term marker; the marker
     counts documents in the same pass as the pairs.
     """
-    rows = ngram_rows(labelled_token_rows, ns, keep=["label"])
-    grams = rows.select(
-        "n", "label", F.explode(F.concat("ngrams", F.array(F.lit(None).cast("string")))).alias("term")
-    )
-    counted = _count_with_marker(grams, ["n", "term", "label"])
+    return label_counts_from_counted(ngram_marker_counts(labelled_token_rows, ns))
+
+
+def label_counts_from_counted(counted: DataFrame) -> DataFrame:
+    """Marginals for (n, term, label, count, _marker) counts, where marker rows count documents.
+
+    Shared by the batch path and by incremental jobs that keep running counts.
+    """
     docs = counted.groupBy("n").agg(F.sum(F.when(F.col("_marker") == 1, F.col("count"))).alias("documents"))
     label_totals = counted.groupBy("n", "label").agg(
         F.sum(F.when(F.col("_marker") == 0, F.col("count"))).alias("label_total")
@@ -59,6 +62,15 @@ def ngram_label_counts(labelled_token_rows: DataFrame, ns: list[int]) -> DataFra
     )
 
 
+def ngram_marker_counts(labelled_token_rows: DataFrame, ns: list[int]) -> DataFrame:
+    """(n, term, label, count, _marker): occurrence counts plus per-label document markers."""
+    rows = ngram_rows(labelled_token_rows, ns, keep=["label"])
+    grams = rows.select(
+        "n", "label", F.explode(F.concat("ngrams", F.array(F.lit(None).cast("string")))).alias("term")
+    )
+    return _count_with_marker(grams, ["n", "term", "label"])
+
+
 def ngram_pmi(label_counts: DataFrame) -> DataFrame:
     """score = log2(count * documents / (term_total * label_total)) per observed pair."""
     score = F.log2(
