@@ -130,27 +130,6 @@ def approx_distinct_ngrams(token_rows: DataFrame, ns: list[int], rsd: float = 0.
     )
 
 
-def _misra_gries(batches, capacity: int):
-    """Per-partition Misra-Gries summary: at most ``capacity`` counters, undercount <= T_p/(capacity+1)."""
-    counters: dict[str, int] = {}
-    total = 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        vc = pdf["term"].value_counts(sort=False)
-        total += int(vc.sum())
-        for term, c in vc.items():
-            counters[term] = counters.get(term, 0) + int(c)
-        if len(counters) > capacity:
-            values = np.fromiter(counters.values(), dtype=np.int64, count=len(counters))
-            # Decrement every counter by the (capacity+1)-th largest count; drop those at or below 0.
-            cut = int(np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1])
-            counters = {t: c - cut for t, c in counters.items() if c > cut}
-    rows = [(t, c, 0) for t, c in counters.items()]
-    rows.append((None, 0, total))
-    yield pd.DataFrame(rows, columns=["term", "count", "total"])
-
-
 def approx_frequent_terms(token_rows: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Tokens with at least ``support`` of all occurrences, counts within ``error`` of the total.
 
@@ -167,7 +146,26 @@ def approx_frequent_terms(token_rows: DataFrame, support: float = 0.001, error:
     schema = T.StructType(
         [T.StructField("term", T.StringType()), T.StructField("count", T.LongType()), T.StructField("total", T.LongType())]
     )
-    summaries = tokens.mapInPandas(lambda it: _misra_gries(it, capacity), schema)
+    def misra_gries(batches):
+        # Defined here so it is shipped by value: workers need only numpy and pandas.
+        counters: dict[str, int] = {}
+        total = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vc = pdf["term"].value_counts(sort=False)
+            total += int(vc.sum())
+            for term, c in vc.items():
+                counters[term] = counters.get(term, 0) + int(c)
+            if len(counters) > capacity:
+                values = np.fromiter(counters.values(), dtype=np.int64, count=len(counters))
+                # Lower every counter by the (capacity+1)-th largest count; drop those left at 0.
+                cut = int(np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1])
+                counters = {t: c - cut for t, c in counters.items() if c > cut}
+        rows = [(t, c, 0) for t, c in counters.items()] + [(None, 0, total)]
+        yield pd.DataFrame(rows, columns=["term", "count", "total"])
+
+    summaries = tokens.mapInPandas(misra_gries, schema)
     merged = summaries.groupBy("term").agg(F.sum("count").alias("count_estimate"), F.sum("total").alias("_total"))
     totals = merged.where(F.col("term").isNull()).select(F.col("_total").alias("_T"), F.lit(1).alias("_one"))
     est = merged.where(F.col("term").isNotNull()).select("term", "count_estimate", F.lit(1).alias("_one"))
