@@ -77,7 +77,7 @@ class DeliveryMerge:
         # Stage the input once, partitioned by day, so each delivery reads only its own folder.
         stage_path = f"{self.root}/_staged/{uuid.uuid4().hex[:8]}"
         articles.withColumn("_day", delivery_day()).write.partitionBy("_day").parquet(stage_path)
-        staged = self.spark.read.parquet(stage_path)
+        staged = self.spark.read.parquet(stage_path).withColumn("_day", F.col("_day").cast("string"))
         days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
         done = 0
         for day in days:
