@@ -45,12 +45,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+
+    A large corpus arrives as many files and row groups and is already split
+    finely, so this adds no shuffle there; a table stored as one row group
+    would otherwise tokenize and label on a single core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def articles(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, "articles", columns)
+    return spread(read_table(spark, data_dir, "articles", columns))
 
 
 def article_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "article_sections")
+    return spread(read_table(spark, data_dir, "article_sections"))
 
 
 def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
