@@ -146,10 +146,10 @@ def _spans(found: np.ndarray, sizes: np.ndarray, owners: np.ndarray, firsts: np.
 def _segments(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                seed, first, count = window_segments(word_codes(text))
-                if len(seed):
-                    yield pd.DataFrame({"doc_id": doc_id, "seed": seed, "first": first, "count": count})
+            found = [window_segments(word_codes(text)) for text in batch["text"]]
+            seed, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
+            owner = np.repeat(batch["doc_id"].to_numpy(), [len(own[0]) for own in found])
+            yield pd.DataFrame({"doc_id": owner, "seed": seed, "first": first, "count": count})
 
     return docs.mapInPandas(cut, "doc_id bigint, seed bigint, first int, count int")
 
