@@ -28,7 +28,7 @@ from lexicorp.sources.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Documents that one task settles together.
-BLOCK = 20_000
+BLOCK = 2_000
 #: Documents of a source that sit out until the last decision.
 LANDING = 12
 
