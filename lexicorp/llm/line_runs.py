@@ -70,7 +70,8 @@ class LineRuns:
 
     def keepers(self) -> DataFrame:
         """``(h1, h2, keeper)``: every line hash seen so far, once."""
-        frames = [self.spark.read.parquet(f"{self.folder}/{name}") for level in self.levels for name in level]
+        names = [name for level in self.levels for name in level]
+        frames = [self.spark.read.schema(self.spark.table(n).schema).parquet(f"{self.folder}/{n}") for n in names]
         whole = frames[0]
         for frame in frames[1:]:
             whole = whole.union(frame)

@@ -46,7 +46,7 @@ def text_features(text: str | None) -> list[float]:
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = word_list(text)
     if not words:
-        return [0.0] * (_CLASSES.shape[1] + 8)
+        return [0.0] * FEATURES
     shares = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) @ _CLASSES / len(raw)
     lines = [line for line in raw.split(b"\n") if line.strip()]
     pairs = len(set(zip(words, words[1:], strict=False)))
@@ -63,6 +63,9 @@ def text_features(text: str | None) -> list[float]:
     ]
 
 
+FEATURES = _CLASSES.shape[1] + 8
+
+
 @dataclass
 class Trees:
     """Complete binary trees in level order: the children of node ``i`` are ``2i + 1`` and ``2i + 2``."""
@@ -141,7 +144,7 @@ def fit_quality(featured: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     sample = (
         featured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows).toPandas()
     )
-    rows = np.array(sample["features"].tolist(), float).reshape(len(sample), -1)
+    rows = np.array(sample["features"].tolist(), float).reshape(-1, FEATURES)
     return fit_trees(rows, sample["label"].to_numpy(float))
 
 
@@ -150,7 +153,7 @@ def quality_score(features: Column, model: Trees) -> Column:
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.array(rows.tolist(), float).reshape(len(rows), -1)))
+        return pd.Series(model.scores(np.array(rows.tolist(), float).reshape(-1, FEATURES)))
 
     return score(features)
 

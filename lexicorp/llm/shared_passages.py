@@ -146,6 +146,8 @@ def _spans(found: np.ndarray, sizes: np.ndarray, owners: np.ndarray, firsts: np.
 def _segments(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if batch.empty:
+                continue
             found = [window_segments(word_codes(text)) for text in batch["text"]]
             seed, first, count = (np.concatenate(column) for column in zip(*found, strict=True))
             owner = np.repeat(batch["doc_id"].to_numpy(), [len(own[0]) for own in found])
