@@ -208,6 +208,24 @@ def with_labels(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str
     return df.join(labelled, key_cols, "left")
 
 
+def confidence_histogram(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
+    """``label, margin, documents, share``: how far winning topics lead over the runner-up.
+
+    Rows in which no topic scores are left out.  The margin is 0 for a tie and
+    the whole score where no other topic scores.
+    """
+    if not lex.inline:
+        raise ValueError("the lexicon exceeds the inline bound")
+    scored = df.select(lex.keyword_hits(label_words(text_col)).alias("hits")).select(lex.topic_scores(F.col("hits")).alias("scores"))
+    ordered = F.sort_array(F.transform("scores", lambda s: s["score"]), asc=False)
+    margins = scored.select(
+        Lexicon.best_topic(F.col("scores"))["label"].alias("label"),
+        (F.get(ordered, F.lit(0)) - F.coalesce(F.get(ordered, F.lit(1)), F.lit(0))).alias("margin"),
+    )
+    counts = margins.groupBy("label", "margin").agg(F.count("margin").alias("documents")).where("documents > 0")
+    return counts.withColumn("share", F.col("documents") / F.sum("documents").over(Window.partitionBy("label")))
+
+
 def topic_score_rows(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
     """One row per (key, topic) scoring at least 1: key..., topic, priority, score."""
     src = df.where(F.col(text_col).isNotNull())

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (
     CountVectorizerModel,
     ElementwiseProduct,
@@ -11,7 +16,7 @@ from pyspark.ml.feature import (
     Normalizer,
     StringIndexerModel,
 )
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +27,9 @@ def label_index_table(labelled_rows: DataFrame) -> DataFrame:
     Counts rows with non-null label (so non-null text).  The result has one row
     per label, bounded by the lexicon's topics, so the ranking window is small.
     """
-    per = labelled_rows.where(F.col("label").isNotNull()).groupBy("label").agg(F.count("*").alias("documents"))
+    # A filter on the count stays above the aggregation; one on the label would be
+    # pushed into the scan and compute the labels a second time.
+    per = labelled_rows.groupBy("label").agg(F.count("label").alias("documents")).where("documents > 0")
     idx = F.row_number().over(Window.orderBy(F.desc("documents"), F.asc("label"))) - 1
     return per.select("label", "documents", idx.cast("double").alias("label_index"))
 
@@ -55,30 +62,29 @@ def presence_pipeline(terms: list[str], labels: list[str], tokens_col: str = "to
     )
 
 
-def tfidf_pipeline(vocab: list[str], idf_plus_one: list[float], labels: list[str], n_train: int,
-                   max_iter: int = 1000, tol: float = 1e-12) -> Pipeline:
-    """Counts of vocabulary terms -> x (idf + 1) -> unit L2 norm -> L2-penalized multinomial LR.
+def regression_model(coefficients: np.ndarray) -> LogisticRegressionModel:
+    """A Spark ML model with the given coefficients ``[class, feature]``, the intercept last."""
+    sc = SparkContext.getOrCreate()
+    classes, width = coefficients.shape
+    matrix = DenseMatrix(classes, width - 1, coefficients[:, :-1].ravel(order="F"))
+    made = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        f"tfidf_regression_{uuid.uuid4().hex[:12]}",
+        _py2java(sc, matrix),
+        _py2java(sc, Vectors.dense(coefficients[:, -1])),
+        classes,
+        True,
+    )
+    return LogisticRegressionModel(made).setFeaturesCol("features")
 
-    The objective sum(cross-entropy) + 0.5 * ||W||^2 (C = 1) equals Spark's
-    mean-loss objective with ``regParam = 1 / n_train`` and no standardization.
-    """
-    if not vocab:
-        raise ValueError("empty TF-IDF vocabulary")
-    return Pipeline(
+
+def tfidf_model(vocab: list[str], idf_plus_one: list[float], labels: list[str], coefficients: np.ndarray) -> PipelineModel:
+    """Counts of vocabulary terms -> x (idf + 1) -> unit L2 norm -> fitted softmax regression."""
+    return PipelineModel(
         stages=[
             CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="tf"),
             ElementwiseProduct(scalingVec=Vectors.dense(idf_plus_one), inputCol="tf", outputCol="raw"),
             Normalizer(p=2.0, inputCol="raw", outputCol="features"),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label_idx",
-                family="multinomial",
-                regParam=1.0 / max(n_train, 1),
-                elasticNetParam=0.0,
-                standardization=False,
-                maxIter=max_iter,
-                tol=tol,
-            ),
+            regression_model(coefficients),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
         ]
     )

@@ -4,10 +4,9 @@
   without a partition would send the whole table to one task; instead the
   table is range-partitioned and sorted, each partition numbers its own rows,
   and per-partition row counts (one small row per partition) give offsets.
-* ``top_k_per_group`` keeps the k first rows of each group.  ``row_number``
-  under a ``<= k`` filter lets Spark insert a partial group limit before the
-  shuffle, so each mapper sends at most k rows per group even for a group
-  holding a large share of the table.
+* ``top_k_per_group`` keeps the k first rows of each group.  A group is first
+  cut into parts by hash, each of which keeps its own k first rows, so no task
+  sorts a whole group, whatever k is.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from lexicorp.session import ensure_checkpoint_dir
 
 _POS_MASK = (1 << 33) - 1
+#: Parts that a group is cut into before its first rows are merged.
+PARTS = 64
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -58,5 +59,9 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     """Rows ranked 1..k within each group (fewer if the group is smaller)."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    rank = F.row_number()
+    part = Window.partitionBy(*group_cols, "_part").orderBy(*order)
+    heads = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(PARTS)))
+    heads = heads.withColumn(rank_col, rank.over(part)).where(F.col(rank_col) <= k).drop("_part", rank_col)
+    whole = Window.partitionBy(*group_cols).orderBy(*order)
+    return heads.withColumn(rank_col, rank.over(whole)).where(F.col(rank_col) <= k)

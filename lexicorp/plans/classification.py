@@ -8,8 +8,6 @@ selection and fit uses the train side only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lexicorp.functions.text import ngrams, tfidf_terms
 from lexicorp.operators import association, corpus, features, labeling, models, selection, splits, stats
+from lexicorp.operators.softmax import fit_softmax
 from lexicorp.plans.queries import load_lexicon
 from lexicorp.session import fresh_folder
 from lexicorp.sources import tables
@@ -53,7 +52,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, DOC_KEY + ["text"]))
     docs = stats.with_tokens(labeling.with_labels(docs, load_lexicon(spark, data_dir), DOC_KEY))
-    return docs.where(F.col("clean_text").isNotNull() & F.col("label").isNotNull())
+    return docs.where(F.col("clean_text").isNotNull())  # a text has a label exactly if it is not null
 
 
 def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +147,31 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tfidf_vocabulary(features.tfidf_document_terms(_tfidf_docs(spark, data_dir), DOC_KEY))
 
 
+def tfidf_vocabulary_drift(spark: SparkSession, data_dir: str, from_day: str = "20261130", to_day: str | None = None) -> DataFrame:
+    """Terms in only one of the vocabularies of two delivery days, to judge when a model must be refitted.
+
+    A day's vocabulary covers everything delivered up to it; ``to_day`` is the
+    latest delivery by default.
+    """
+    rows = tables.articles(spark, data_dir, DOC_KEY + ["text", "shard"]).withColumn("day", F.substring("shard", 1, 8))
+    to_day = to_day or rows.agg(F.max("day")).first()[0] or from_day
+    sides = {}
+    for side, day in (("from", from_day), ("to", to_day)):
+        docs = stats.with_tokens(corpus.distinct_revisions(rows.where(F.col("day") <= day)))
+        counts = features.tfidf_document_terms(docs, DOC_KEY)
+        vocabulary = features.tfidf_vocabulary(counts).select("term", F.col("rank").alias(f"{side}_rank"))
+        uses = counts.groupBy("term").agg(F.sum("tf").alias(f"{side}_occurrences"))
+        sides[side] = uses.join(vocabulary, "term", "left")
+    both = sides["from"].join(sides["to"], "term", "full")
+    return both.where(F.col("from_rank").isNull() != F.col("to_rank").isNull()).select(
+        "term",
+        F.when(F.col("from_rank").isNull(), "entered").otherwise("left").alias("change"),
+        F.coalesce("from_rank", "to_rank").alias("rank"),
+        F.coalesce("from_occurrences", F.lit(0)).cast("bigint").alias("from_occurrences"),
+        F.coalesce("to_occurrences", F.lit(0)).cast("bigint").alias("to_occurrences"),
+    )
+
+
 def _weights(docs: DataFrame) -> DataFrame:
     doc_terms = features.tfidf_document_terms(docs, DOC_KEY)
     vocab = features.tfidf_vocabulary(doc_terms)
@@ -165,24 +189,39 @@ def tfidf_top_terms_per_article(spark: SparkSession, data_dir: str) -> DataFrame
     return features.top_terms_per_document(_weights(_tfidf_docs(spark, data_dir)), DOC_KEY, 5)
 
 
-def fit_tfidf(train: DataFrame, max_iter: int = 1000, tol: float = 1e-12):
+def fit_tfidf(train: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
     """Fit vocabulary, idf and the L2 logistic regression on ``train`` (clean_text, label).
 
-    Returns (model, vocabulary terms, labels in class order).  The vocabulary
-    (k terms) and idf vector are bounded by k and held on the driver only to
-    configure the pipeline stages.
+    Returns (model, vocabulary terms, labels by name).  The driver holds the
+    vocabulary and one coefficient per label and term.  A tie between labels
+    goes to the first by name.
     """
+    spark = train.sparkSession
     doc_terms = features.tfidf_document_terms(train, DOC_KEY)
-    vocab = features.tfidf_vocabulary(doc_terms)
-    n_train = train.count()
-    idf = features.idf_table(vocab, train.agg(F.count("*").alias("n"))).orderBy("rank").collect()
-    terms = [r["term"] for r in idf]
-    scale = [float(r["idf"]) for r in idf]
-    label_counts = train.groupBy("label").agg(F.count("*").alias("c")).collect()
-    labels = [r["label"] for r in sorted(label_counts, key=lambda r: (-r["c"], r["label"]))]
-    pipe = models.tfidf_pipeline(terms, scale, labels, n_train, max_iter=max_iter, tol=tol)
-    model = pipe.fit(models.index_labels(train.withColumn("terms", tfidf_terms("clean_text")), labels))
-    return model, terms, labels
+    idf = features.idf_table(features.tfidf_vocabulary(doc_terms), train.agg(F.count("*").alias("n")))
+    known = idf.orderBy("rank").collect()
+    if not known:
+        raise ValueError("empty TF-IDF vocabulary")
+    labels = sorted(r["label"] for r in train.select("label").distinct().collect() if r["label"] is not None)
+    idf = spark.createDataFrame(known, idf.schema)
+    places = F.broadcast(idf.select("term", (F.col("rank") - 1).alias("position")))
+    vectors = (
+        features.tfidf_weights(doc_terms, idf, DOC_KEY)
+        .join(places, "term")
+        .groupBy(*DOC_KEY)
+        .agg(F.collect_list(F.struct("position", "weight")).alias("v"))
+    )
+    place = F.array_position(F.lit(labels), F.col("label")) - 1
+    examples = train.select(*DOC_KEY, place.cast("int").alias("label_idx")).join(vectors, DOC_KEY, "left")
+    path = fresh_folder(spark, "tfidf_examples")
+    examples.select(
+        "label_idx",
+        F.coalesce("v.position", F.array().cast("array<int>")).alias("positions"),
+        F.coalesce("v.weight", F.array().cast("array<double>")).alias("weights"),
+    ).write.parquet(path)
+    coefficients = fit_softmax(spark.read.parquet(path), len(labels), len(known))
+    terms = [r["term"] for r in known]
+    return models.tfidf_model(terms, [float(r["idf"]) for r in known], labels, coefficients), terms, labels
 
 
 def tfidf_logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +248,3 @@ def tfidf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     models.save_model(model, fresh_folder(spark, "models/tfidf"), overwrite=True)
     test = usable.where(F.col("split") == "test").withColumn("terms", tfidf_terms("clean_text"))
     return model.transform(test).select(*DOC_KEY, "label", "predicted")
-
-
-def ceil_fifth(n: int) -> int:
-    return int(math.ceil(0.2 * n - 1e-9))

@@ -105,6 +105,11 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per label and margin of the winning topic, to judge how ambiguous the labels are."""
+    return labeling.confidence_histogram(tables.articles(spark, data_dir, ["text"]), load_lexicon(spark, data_dir))
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class index per label: 0 for the most documents, ties by label."""
     from lexicorp.operators.models import label_index_table

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a manifest or a marker) through the Hadoop file system."""
+    """Write a small UTF-8 text file (a manifest or a marker) through the Hadoop file system.
+
+    The file appears whole or not at all: it is written under another name and
+    renamed, so a stop in between leaves no half-written record.
+    """
     fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), fs.makeQualified(hpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -70,4 +82,5 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    names = (st.getPath().getName() for st in fs.listStatus(hpath))
+    return sorted(n for n in names if not n.startswith("."))

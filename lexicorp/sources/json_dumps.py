@@ -56,13 +56,10 @@ def _first_byte(spark: SparkSession, path: str) -> str:
     fs, hpath = _hadoop_fs(spark, path)
     stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
     try:
-        for _ in range(4096):
-            b = stream.read()
-            if b < 0:
-                return ""
-            ch = chr(b)
-            if not ch.isspace():
-                return ch
+        while chunk := bytes(stream.readNBytes(1 << 16)):
+            text = chunk.removeprefix(b"\xef\xbb\xbf").lstrip()  # a byte-order mark may come first
+            if text:
+                return chr(text[0])
         return ""
     finally:
         stream.close()
