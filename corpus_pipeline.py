@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, lang, source, ids``: the SentencePiece ids of every text, with the begin and end ids."""
     encoder = pieces.encoder_from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.tokenized_documents(docs, encoder).select("doc_id", "lang", "source", "pieces.ids")
+    return pieces.tokenized_documents(docs.select("doc_id", "lang", "source", "text"), encoder, spans=False)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lexicorp.sources.tables import read_table
 
-ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+SPANS = ["ids", "starts", "ends"]
+#: Documents whose pieces a task holds at a time.
+PART = 100
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
@@ -151,43 +154,51 @@ def encoder_from_file(path: str) -> PieceEncoder:
         return PieceEncoder(file.read())
 
 
-def piece_spans(text: Column, encoder: PieceEncoder) -> Column:
-    """Struct ``ids, starts, ends``: every piece of a text with the source bytes it covers."""
+def encoded_parts(batches: Iterator[pd.DataFrame], encoder: PieceEncoder) -> Iterator[pd.DataFrame]:
+    """Batches with a ``text`` column, cut into parts of ``PART`` rows with ``ids``, ``starts`` and ``ends`` added.
 
-    @F.pandas_udf(ENCODED)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([encoder.encode(t) for t in texts], columns=["ids", "starts", "ends"])
+    Ids and spans take several times the room of the text, so only those of one
+    part are in memory.
+    """
+    for batch in batches:
+        for first in range(0, len(batch), PART):
+            part = batch.iloc[first : first + PART].reset_index(drop=True)
+            pieces = [encoder.encode(text) for text in part["text"]]
+            yield part.assign(**{name: [p[k] for p in pieces] for k, name in enumerate(SPANS)})
 
-    return encode(text)
 
+def tokenized_documents(docs: DataFrame, encoder: PieceEncoder, spans: bool = True) -> DataFrame:
+    """``docs`` with ``ids``, and with ``starts`` and ``ends`` if ``spans``, in place of ``text``.
 
-def piece_digests(pieces: Column, encoder: PieceEncoder) -> Column:
-    """Token count, and SHA-256 of the ids (little-endian, 32 bits each) and of the text that they decode to."""
-
-    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def digest(encoded: pd.DataFrame) -> pd.DataFrame:
-        rows = [
-            (
-                len(ids),
-                hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
-                hashlib.sha256(encoder.library.decode(ids.tolist()).encode()).hexdigest(),
-            )
-            for ids in encoded["ids"]
-        ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return digest(pieces)
+    Every piece comes with the source bytes that it covers.  Null is the empty
+    text.  Columns named like the added ones are replaced.
+    """
+    added = SPANS if spans else SPANS[:1]
+    others = [f for f in docs.schema.fields if f.name not in ("text", *added)]
+    schema = T.StructType([*others, *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in added)])
 
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in encoded_parts(batches, encoder):
+            yield part[schema.names]
 
-def tokenized_documents(docs: DataFrame, encoder: PieceEncoder, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` with ``pieces`` added; a column of that name is replaced."""
-    return docs.withColumn("pieces", piece_spans(docs[text_col], encoder))
+    return docs.select(*(f.name for f in others), "text").mapInPandas(encode, schema)
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Token count of every document, with check sums of its ids and of the text they decode to."""
+    """Token count of every document, with SHA-256 sums of its ids (little-endian, 32 bits each) and of the text they decode to."""
     encoder = encoder_from_file(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in encoded_parts(batches, encoder):
+            decoded = [encoder.library.decode(ids.tolist()) for ids in part["ids"]]
+            yield pd.DataFrame(
+                {
+                    "doc_id": part["doc_id"],
+                    "n_tokens": part["ids"].map(len),
+                    "ids_sha256": [hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in part["ids"]],
+                    "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in decoded],
+                }
+            )
+
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return docs.select("doc_id", piece_digests(piece_spans(docs["text"], encoder), encoder).alias("d")).select(
-        "doc_id", "d.*"
-    )
+    return docs.mapInPandas(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
