@@ -6,17 +6,18 @@ compared exactly with the lexicon's keywords.  A topic scores the number of
 its distinct keywords found; the highest score wins, ties going to the
 smaller priority, and a document without any hit is ``other``.
 
-The lexicon and the lemma dictionary are small dimension tables.  When their
-relevant part is below ``max_inline_entries`` it is compiled into map and
-array literals, so every document is labelled inside its own row: no shuffle
-and no join back to the corpus.  Beyond that bound the same result comes
-from a relational plan (explode, join, aggregate, join back).
+The lexicon is a hand-written list.  Its keywords and their listed forms are
+compiled into map and array literals, so every document is labelled inside its
+own row, in batch and streaming alike: no shuffle and no join back to the
+corpus.  The literals grow with the lexicon, not with the dictionary or the
+corpus.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from lexicorp.functions.text import label_words
 
 OTHER = "other"
-DEFAULT_MAX_INLINE = 200_000
 
 
 @dataclass(frozen=True)
@@ -37,17 +37,10 @@ class Topic:
 class Lexicon:
     """Topic keywords and lemma forms, ready to label documents."""
 
-    def __init__(self, keywords: DataFrame, lemma_forms: DataFrame, max_inline_entries: int = DEFAULT_MAX_INLINE):
+    def __init__(self, keywords: DataFrame, lemma_forms: DataFrame):
         self.keywords_df = keywords.select("topic", "priority", "keyword").dropDuplicates(["topic", "keyword"])
         self.lemma_forms_df = lemma_forms.select("form", "lemma")
-        self.max_inline_entries = max_inline_entries
-        self._topics: list[Topic] | None = None
-        self._word_to_keyword: dict[str, str] | None = None
-        self._lemma_map: dict[str, str] | None = None
-        self._inline_checked = False
-        self._inline = False
-
-    # ---- the relational form of the dictionaries -------------------------------------------
+
     def word_keyword_table(self) -> DataFrame:
         """(word, keyword): the words whose lemma is a keyword.
 
@@ -62,35 +55,22 @@ class Lexicon:
         )
         return via_form.unionByName(as_written)
 
-    # ---- inline (per-row) form --------------------------------------------------------------
-    @property
-    def inline(self) -> bool:
-        """True when the lexicon's relevant dictionaries fit in the plan as literals."""
-        if not self._inline_checked:
-            bound = self.max_inline_entries
-            pairs = self.word_keyword_table().limit(bound + 1).collect()
-            kw_rows = self.keywords_df.limit(bound + 1).collect()
-            self._inline = len(pairs) <= bound and len(kw_rows) <= bound
-            if self._inline:
-                self._word_to_keyword = {r["word"]: r["keyword"] for r in pairs}
-                topics: dict[tuple[str, int], set[str]] = {}
-                for r in kw_rows:
-                    topics.setdefault((r["topic"], r["priority"]), set()).add(r["keyword"])
-                self._topics = [
-                    Topic(name, prio, tuple(sorted(kws))) for (name, prio), kws in sorted(topics.items(), key=lambda x: (x[0][1], x[0][0]))
-                ]
-            self._inline_checked = True
-        return self._inline
-
-    def lemma_map_inline(self) -> bool:
-        """Load the whole lemma dictionary as a literal if it is within the bound."""
-        if self._lemma_map is None:
-            bound = self.max_inline_entries
-            rows = self.lemma_forms_df.limit(bound + 1).collect()
-            if len(rows) > bound:
-                return False
-            self._lemma_map = {r["form"]: r["lemma"] for r in rows}
-        return True
+    @cached_property
+    def word_keywords(self) -> dict[str, str]:
+        """The keyword that each matching word stands for."""
+        return {r["word"]: r["keyword"] for r in self.word_keyword_table().collect()}
+
+    @cached_property
+    def topics(self) -> list[Topic]:
+        found: dict[tuple[int, str], set[str]] = {}
+        for r in self.keywords_df.collect():
+            found.setdefault((r["priority"], r["topic"]), set()).add(r["keyword"])
+        return [Topic(name, priority, tuple(sorted(words))) for (priority, name), words in sorted(found.items())]
+
+    @cached_property
+    def lemmas(self) -> dict[str, str]:
+        """The whole lemma dictionary; only ``lemma_set`` needs it."""
+        return {r["form"]: r["lemma"] for r in self.lemma_forms_df.collect()}
 
     @staticmethod
     def _map_literal(d: dict[str, str]) -> Column:
@@ -108,22 +88,19 @@ class Lexicon:
         document costs time linear in its length; only the few words that do
         match are then looked up in the (linear-scan) map literal.
         """
-        assert self.inline
-        table = self._word_to_keyword or {}
-        found = F.array_intersect(words, self._array_literal(list(table)))
-        kw_map = self._map_literal(table)
+        found = F.array_intersect(words, self._array_literal(list(self.word_keywords)))
+        kw_map = self._map_literal(self.word_keywords)
         return F.array_distinct(F.transform(found, lambda w: F.element_at(kw_map, w)))
 
     def topic_scores(self, hits: Column) -> Column:
         """array<struct<topic, priority, score>> for every topic with at least one hit."""
-        assert self.inline
         per_topic = [
             F.struct(
                 F.lit(t.name).alias("topic"),
                 F.lit(t.priority).cast("int").alias("priority"),
                 F.size(F.array_intersect(hits, self._array_literal(list(t.keywords)))).cast("int").alias("score"),
             )
-            for t in (self._topics or [])
+            for t in self.topics
         ]
         if not per_topic:
             return F.array().cast("array<struct<topic:string,priority:int,score:int>>")
@@ -139,73 +116,32 @@ class Lexicon:
         ).otherwise(F.struct(F.lit(OTHER).alias("label"), F.lit(0).alias("score")))
 
     def lemma_set(self, words: Column) -> Column:
-        """Sorted distinct lemmas of a word array (inline dictionary).
+        """Sorted distinct lemmas of a word array.
 
         Words that are not listed forms pass through (``array_except``); the
         listed forms present (``array_intersect``) are replaced by their lemma.
         """
-        if not self.lemma_map_inline():
-            raise ValueError("lemma dictionary exceeds the inline bound; use the relational plan")
-        table = self._lemma_map or {}
-        forms = self._array_literal(list(table))
-        lm = self._map_literal(table)
-        replaced = F.transform(F.array_intersect(words, forms), lambda w: F.element_at(lm, w))
+        forms = self._array_literal(list(self.lemmas))
+        lemma_map = self._map_literal(self.lemmas)
+        replaced = F.transform(F.array_intersect(words, forms), lambda w: F.element_at(lemma_map, w))
         return F.array_sort(F.array_union(F.array_except(words, forms), replaced))
 
-    # ---- relational form --------------------------------------------------------------------
-    def topic_scores_by_join(self, docs: DataFrame, key_cols: list[str], words_col: str = "words") -> DataFrame:
-        """(key..., topic, priority, score) rows with score >= 1, computed by joins and aggregation."""
-        w = docs.select(*key_cols, F.explode(words_col).alias("word"))
-        hits = w.join(self.word_keyword_table(), "word").select(*key_cols, "keyword").distinct()
-        return (
-            hits.join(self.keywords_df, "keyword")
-            .groupBy(*key_cols, "topic", "priority")
-            .agg(F.count("*").cast("int").alias("score"))
-        )
-
 
-def add_label_words(df: DataFrame, text_col: str = "text") -> DataFrame:
-    return df.withColumn("words", label_words(text_col))
-
-
-def with_labels(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    """Add ``label`` (string) and ``score`` (int): null label and 0 for null text.
-
-    ``key_cols`` identify a text (rows equal in them have equal text); they are
-    used only by the relational plan for lexicons beyond the inline bound.
-    """
-    words = label_words(text_col)
-    if lex.inline:
-        # Staged projections: hits and scores are referenced several times by the next
-        # step, so the optimizer keeps them as columns and computes each once per row.
-        is_null = F.col(text_col).isNull()
-        staged = (
-            df.withColumn("_hits", lex.keyword_hits(words))
-            .withColumn("_scores", lex.topic_scores(F.col("_hits")))
-            .withColumn("_best", Lexicon.best_topic(F.col("_scores")))
-        )
-        return (
-            staged.withColumn("label", F.when(is_null, F.lit(None).cast("string")).otherwise(F.col("_best.label")))
-            .withColumn("score", F.when(is_null, F.lit(0)).otherwise(F.col("_best.score")).cast("int"))
-            .drop("_hits", "_scores", "_best")
-        )
-    keyed = df.select(*key_cols, text_col).dropDuplicates(key_cols).withColumn("words", words)
-    scores = lex.topic_scores_by_join(keyed.where(F.col(text_col).isNotNull()), key_cols)
-    best = (
-        scores.withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.desc("score"), "priority", "topic"))
-        )
-        .where("_r = 1")
-        .select(*key_cols, F.col("topic").alias("_label"), F.col("score").alias("_score"))
+def with_labels(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
+    """Add ``label`` (string) and ``score`` (int): null label and 0 for null text."""
+    # Staged projections: hits and scores are referenced several times by the next
+    # step, so the optimizer keeps them as columns and computes each once per row.
+    is_null = F.col(text_col).isNull()
+    staged = (
+        df.withColumn("_hits", lex.keyword_hits(label_words(text_col)))
+        .withColumn("_scores", lex.topic_scores(F.col("_hits")))
+        .withColumn("_best", Lexicon.best_topic(F.col("_scores")))
     )
-    labelled = keyed.select(*key_cols, text_col).join(best, key_cols, "left").select(
-        *key_cols,
-        F.when(F.col(text_col).isNull(), F.lit(None).cast("string"))
-        .otherwise(F.coalesce("_label", F.lit(OTHER)))
-        .alias("label"),
-        F.coalesce("_score", F.lit(0)).cast("int").alias("score"),
+    return (
+        staged.withColumn("label", F.when(is_null, F.lit(None).cast("string")).otherwise(F.col("_best.label")))
+        .withColumn("score", F.when(is_null, F.lit(0)).otherwise(F.col("_best.score")).cast("int"))
+        .drop("_hits", "_scores", "_best")
     )
-    return df.join(labelled, key_cols, "left")
 
 
 def confidence_histogram(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
@@ -214,8 +150,6 @@ def confidence_histogram(df: DataFrame, lex: Lexicon, text_col: str = "text") ->
     Rows in which no topic scores are left out.  The margin is 0 for a tie and
     the whole score where no other topic scores.
     """
-    if not lex.inline:
-        raise ValueError("the lexicon exceeds the inline bound")
     scored = df.select(lex.keyword_hits(label_words(text_col)).alias("hits")).select(lex.topic_scores(F.col("hits")).alias("scores"))
     ordered = F.sort_array(F.transform("scores", lambda s: s["score"]), asc=False)
     margins = scored.select(
@@ -227,35 +161,16 @@ def confidence_histogram(df: DataFrame, lex: Lexicon, text_col: str = "text") ->
 
 
 def topic_score_rows(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    """One row per (key, topic) scoring at least 1: key..., topic, priority, score."""
-    src = df.where(F.col(text_col).isNotNull())
-    if lex.inline:
-        hits = src.withColumn("_hits", lex.keyword_hits(label_words(text_col)))
-        return hits.select(*key_cols, F.explode(lex.topic_scores(F.col("_hits"))).alias("s")).select(
-            *key_cols, F.col("s.topic").alias("topic"), F.col("s.priority").alias("priority"), F.col("s.score").alias("score")
-        )
-    keyed = src.select(*key_cols, text_col).dropDuplicates(key_cols).withColumn("words", label_words(text_col))
-    return lex.topic_scores_by_join(keyed, key_cols)
+    """One row per (key, topic) scoring at least 1: key..., topic, priority, score.
+
+    Rows equal in ``key_cols`` are copies.  They are scored before they are
+    removed, so that scores are shuffled and not texts.
+    """
+    hits = df.where(F.col(text_col).isNotNull()).select(*key_cols, lex.keyword_hits(label_words(text_col)).alias("_hits"))
+    scored = hits.select(*key_cols, lex.topic_scores(F.col("_hits")).alias("_scores")).dropDuplicates(key_cols)
+    return scored.select(*key_cols, F.explode("_scores").alias("s")).select(*key_cols, "s.topic", "s.priority", "s.score")
 
 
-def with_lemmas(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
+def with_lemmas(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
     """Add ``words`` and ``lemmas`` (sorted distinct lemmas); null text gives nulls."""
-    out = df.withColumn("words", label_words(text_col))
-    if lex.lemma_map_inline():
-        return out.withColumn("lemmas", lex.lemma_set(F.col("words")))
-    keyed = out.select(*key_cols, "words").dropDuplicates(key_cols)
-    exploded = keyed.select(*key_cols, F.explode("words").alias("form"))
-    lemmas = (
-        exploded.join(lex.lemma_forms_df, "form", "left")
-        .select(*key_cols, F.coalesce("lemma", "form").alias("lemma"))
-        .groupBy(*key_cols)
-        .agg(F.array_sort(F.collect_set("lemma")).alias("_lemmas"))
-    )
-    return (
-        out.join(lemmas, key_cols, "left")
-        .withColumn(
-            "lemmas",
-            F.when(F.col("words").isNull(), F.lit(None)).otherwise(F.coalesce("_lemmas", F.array().cast("array<string>"))),
-        )
-        .drop("_lemmas")
-    )
+    return df.withColumn("words", label_words(text_col)).withColumn("lemmas", lex.lemma_set(F.col("words")))

@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexicorp.functions.text import clean_text, ngrams, tokenize
 from lexicorp.operators.ranking import global_rank
@@ -133,45 +130,14 @@ def approx_distinct_ngrams(token_rows: DataFrame, ns: list[int], rsd: float = 0.
 def approx_frequent_terms(token_rows: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Tokens with at least ``support`` of all occurrences, counts within ``error`` of the total.
 
-    Every partition keeps a Misra-Gries summary of ``ceil(2/error)`` counters, so
-    its memory does not grow with the vocabulary; summing the summaries
-    undercounts any token by at most ``total * error / 2``.  A token is reported
-    when its estimate reaches ``support - error/2`` of the total: every token at
+    Spark's frequent-items sketch overcounts a token by at most 3.5 / slots of
+    the total, and its memory does not grow with the vocabulary.  Every token at
     ``support`` is reported and none below ``support - error``.
     """
     if not (0 < error < support < 1):
         raise ValueError("need 0 < error < support < 1")
-    capacity = int(math.ceil(2.0 / error))
+    slots, most = math.ceil(3.5 / error), math.ceil(1 / (support - error))
     tokens = token_rows.select(F.explode("tokens").alias("term"))
-    schema = T.StructType(
-        [T.StructField("term", T.StringType()), T.StructField("count", T.LongType()), T.StructField("total", T.LongType())]
-    )
-    def misra_gries(batches):
-        # Defined here so it is shipped by value: workers need only numpy and pandas.
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vc = pdf["term"].value_counts(sort=False)
-            total += int(vc.sum())
-            for term, c in vc.items():
-                counters[term] = counters.get(term, 0) + int(c)
-            if len(counters) > capacity:
-                values = np.fromiter(counters.values(), dtype=np.int64, count=len(counters))
-                # Lower every counter by the (capacity+1)-th largest count; drop those left at 0.
-                cut = int(np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1])
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        rows = [(t, c, 0) for t, c in counters.items()] + [(None, 0, total)]
-        yield pd.DataFrame(rows, columns=["term", "count", "total"])
-
-    summaries = tokens.mapInPandas(misra_gries, schema)
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("count_estimate"), F.sum("total").alias("_total"))
-    totals = merged.where(F.col("term").isNull()).select(F.col("_total").alias("_T"), F.lit(1).alias("_one"))
-    est = merged.where(F.col("term").isNotNull()).select("term", "count_estimate", F.lit(1).alias("_one"))
-    threshold = (support - error / 2.0) * F.col("_T")
-    return (
-        est.join(F.broadcast(totals), "_one")
-        .where(F.col("count_estimate") >= threshold)
-        .select("term", F.col("count_estimate").cast("long").alias("count_estimate"))
-    )
+    summary = tokens.agg(F.count("term").alias("total"), F.expr(f"approx_top_k(term, {most}, {slots})").alias("top"))
+    found = summary.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= support * F.col("total"))
+    return found.select(F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("count_estimate"))

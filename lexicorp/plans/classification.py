@@ -8,7 +8,6 @@ selection and fit uses the train side only.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,10 @@ from lexicorp.functions.text import ngrams, tfidf_terms
 from lexicorp.operators import association, corpus, features, labeling, models, selection, splits, stats
 from lexicorp.operators.softmax import fit_softmax
 from lexicorp.plans.queries import load_lexicon
-from lexicorp.session import fresh_folder
+from lexicorp.session import fresh_folder, work_root
 from lexicorp.sources import tables
+from lexicorp.sources.fingerprint import fingerprint
+from lexicorp.sources.reuse import ReusableOutputs
 from lexicorp.sources.tables import DOC_KEY
 
 TOP_TERMS = 500
@@ -27,17 +28,23 @@ PER_LABEL_TERMS = 125
 
 # ---- documents -----------------------------------------------------------------------------------
 
-def labelled_split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct revisions with clean_text, tokens, label, bucket and split (persisted: reused by every fit)."""
+def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct revisions with clean_text, tokens, label, bucket and split."""
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"]))
-    docs = labeling.with_labels(docs, load_lexicon(spark, data_dir), DOC_KEY)
-    docs = stats.with_tokens(docs).drop("text")
-    return splits.train_test_split(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = labeling.with_labels(docs, load_lexicon(spark, data_dir))
+    return splits.train_test_split(stats.with_tokens(docs).drop("text"))
+
+
+def labelled_split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same documents from a written table, as every fit reads them several times."""
+    path = fresh_folder(spark, "split_documents")
+    split_documents(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def class_labels(spark: SparkSession, data_dir: str) -> list[str]:
     """Labels in class-index order, counted over all rows before any split."""
-    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir), DOC_KEY)
+    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir))
     return models.ordered_labels(models.label_index_table(rows))
 
 
@@ -51,13 +58,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, DOC_KEY + ["text"]))
-    docs = stats.with_tokens(labeling.with_labels(docs, load_lexicon(spark, data_dir), DOC_KEY))
+    docs = stats.with_tokens(labeling.with_labels(docs, load_lexicon(spark, data_dir)))
     return docs.where(F.col("clean_text").isNotNull())  # a text has a label exactly if it is not null
 
 
 def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly ceil(N/5) complete examples held out, chosen by a seeded hash."""
-    return splits.exact_holdout(complete_examples(spark, data_dir).select(*DOC_KEY), DOC_KEY).select(*DOC_KEY, "split")
+    rows = tables.articles(spark, data_dir, DOC_KEY + ["text"]).where("text is not null")
+    return splits.exact_holdout(rows.select(*DOC_KEY).distinct(), DOC_KEY).select(*DOC_KEY, "split")
 
 
 # ---- presence classifiers ------------------------------------------------------------------------
@@ -90,20 +98,31 @@ def fit_presence(spark: SparkSession, data_dir: str, n: int = 1, per_label: bool
     return model, grams, labels
 
 
+def unigram_model_path(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the unigram presence model, which is fitted only if the input has changed since the last time."""
+    store = ReusableOutputs(spark, f"{work_root(spark)}/presence_models")
+    params = {"data_dir": data_dir, "terms": TOP_TERMS}
+    inputs = fingerprint(spark, [tables.table_path(data_dir, t) for t in ("articles", "topic_keywords", "lemma_forms")], params)
+    known = store.match(inputs)
+    if not known:
+        model, _, _ = fit_presence(spark, data_dir, 1)
+        path = models.save_model(model, f"{store.new_version()}/model", overwrite=False)
+        known = store.publish(inputs, params, {"model": path})
+    return known["outputs"]["model"]
+
+
 def presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the unigram presence classifier (model saved)."""
-    model, grams, _ = fit_presence(spark, data_dir, 1)
-    models.save_model(model, fresh_folder(spark, "models/presence_unigram"), overwrite=False)
-    test = grams.where(F.col("split") == "test")
+    """Held-out predictions of the saved unigram presence model."""
+    model = PipelineModel.load(unigram_model_path(spark, data_dir))
+    test = _with_ngrams(split_documents(spark, data_dir).where(F.col("split") == "test"), 1)
     return model.transform(test).select(*DOC_KEY, "label", "predicted")
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the saved and reloaded unigram presence model for every document."""
-    model, grams, _ = fit_presence(spark, data_dir, 1)
-    path = models.save_model(model, fresh_folder(spark, "models/presence_unigram"), overwrite=False)
-    reloaded = PipelineModel.load(path)
-    return reloaded.transform(grams).select(*DOC_KEY, "predicted")
+    """Predictions of the saved unigram presence model for every document."""
+    model = PipelineModel.load(unigram_model_path(spark, data_dir))
+    docs = stats.with_tokens(corpus.distinct_revisions(tables.articles(spark, data_dir, DOC_KEY + ["text"])))
+    return model.transform(_with_ngrams(docs, 1)).select(*DOC_KEY, "predicted")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def labelled_token_rows(spark: SparkSession, data_dir: str, columns: list[str] |
     """Every articles row with tokens, label and score."""
     cols = sorted(set((columns or []) + DOC_KEY + ["text"]))
     lex = load_lexicon(spark, data_dir)
-    rows = labeling.with_labels(tables.articles(spark, data_dir, cols), lex, DOC_KEY)
+    rows = labeling.with_labels(tables.articles(spark, data_dir, cols), lex)
     return stats.with_tokens(rows)
 
 
@@ -48,7 +48,7 @@ def labelled_documents(spark: SparkSession, data_dir: str, columns: list[str] |
     cols = sorted(set((columns or []) + DOC_KEY + ["text"]))
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, cols))
     lex = load_lexicon(spark, data_dir)
-    return stats.with_tokens(labeling.with_labels(docs, lex, DOC_KEY))
+    return stats.with_tokens(labeling.with_labels(docs, lex))
 
 
 def top_pmi_selection(spark: SparkSession, data_dir: str, ns: list[int], k: int = TOP_TERMS) -> DataFrame:
@@ -73,7 +73,7 @@ def article_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label words and their sorted distinct noun lemmas per distinct revision."""
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["rev_id", "extracted_at", "text"]))
-    out = labeling.with_lemmas(docs, load_lexicon(spark, data_dir), DOC_KEY)
+    out = labeling.with_lemmas(docs, load_lexicon(spark, data_dir))
     return out.select("rev_id", "extracted_at", "words", "lemmas")
 
 
@@ -81,21 +81,19 @@ def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct revision and topic: distinct keywords of the topic among its lemmas."""
-    docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["rev_id", "extracted_at", "text"]))
-    return labeling.topic_score_rows(docs, load_lexicon(spark, data_dir), DOC_KEY)
+    return labeling.topic_score_rows(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir), DOC_KEY)
 
 
 def article_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best topic (or 'other') and its score per distinct revision."""
-    docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["rev_id", "extracted_at", "text"]))
-    out = labeling.with_labels(docs, load_lexicon(spark, data_dir), DOC_KEY)
-    return out.select("rev_id", "extracted_at", "label", "score")
+    """Best topic (or 'other') and its score per distinct revision; copies go after labelling, so no text is shuffled."""
+    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir))
+    return corpus.distinct_revisions(rows.select(*DOC_KEY, "label", "score"))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and share per label over all rows; null text gives the null label."""
     lex = load_lexicon(spark, data_dir)
-    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), lex, DOC_KEY)
+    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), lex)
     per = rows.groupBy("label").agg(F.count("*").alias("documents"))
     total = per.agg(F.sum("documents").alias("_all"), F.lit(1).alias("_one"))
     return (
@@ -114,7 +112,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class index per label: 0 for the most documents, ties by label."""
     from lexicorp.operators.models import label_index_table
 
-    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir), DOC_KEY)
+    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir))
     return label_index_table(rows)
 
 
@@ -122,17 +120,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents (rows) whose lemma set holds each lexicon keyword, and their share."""
     lex = load_lexicon(spark, data_dir)
     rows = tables.articles(spark, data_dir, DOC_KEY + ["text"]).where(F.col("text").isNotNull())
-    if lex.inline:
-        hits = rows.select(F.explode(lex.keyword_hits(label_words("text"))).alias("keyword"))
-    else:
-        words = rows.select(*DOC_KEY, label_words("text").alias("words"), F.monotonically_increasing_id().alias("_row"))
-        hits = (
-            words.select("_row", F.explode("words").alias("word"))
-            .join(lex.word_keyword_table(), "word")
-            .select("_row", "keyword")
-            .distinct()
-            .select("keyword")
-        )
+    hits = rows.select(F.explode(lex.keyword_hits(label_words("text"))).alias("keyword"))
     per_kw = hits.groupBy("keyword").agg(F.count("*").alias("documents"))
     n_docs = rows.agg(F.count("*").alias("_n"), F.lit(1).alias("_one"))
     kw = lex.keywords_df.select("topic", "priority", "keyword").withColumn("_one", F.lit(1))
@@ -152,7 +140,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose label differs between their earliest and latest revision."""
     rows = labeling.with_labels(
-        tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"]), load_lexicon(spark, data_dir), DOC_KEY
+        tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"]), load_lexicon(spark, data_dir)
     )
     return corpus.revision_label_changes(rows)
 
@@ -160,18 +148,15 @@ def revision_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's label beside the label of its page's latest revision."""
     lex = load_lexicon(spark, data_dir)
-    sections = tables.article_sections(spark, data_dir).dropDuplicates(["article_id", "section_no"])
-    sec = labeling.with_labels(sections, lex, ["article_id", "section_no"]).select(
-        "article_id",
-        "section_no",
-        F.lower(F.regexp_replace("heading", "^\\s+|\\s+$", "")).alias("heading"),
-        "label",
-        "score",
-    )
-    latest = corpus.latest_revisions(tables.articles(spark, data_dir))
-    pages = labeling.with_labels(latest.select("article_id", "rev_id", "extracted_at", "text"), lex, DOC_KEY).select(
-        "article_id", F.col("label").alias("page_label")
+    heading = F.lower(F.regexp_replace("heading", "^\\s+|\\s+$", "")).alias("heading")
+    sec = (
+        labeling.with_labels(tables.article_sections(spark, data_dir), lex)
+        .select("article_id", "section_no", heading, "label", "score")
+        .dropDuplicates(["article_id", "section_no"])
     )
+    rows = labeling.with_labels(tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"]), lex)
+    newest = rows.groupBy("article_id").agg(F.max(F.struct(*DOC_KEY, "label")).alias("newest"))
+    pages = newest.select("article_id", F.col("newest.label").alias("page_label"))
     return sec.join(pages, "article_id", "left").select("article_id", "section_no", "heading", "label", "score", "page_label")
 
 
@@ -179,7 +164,7 @@ def top_term_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best PMI unigrams, each labelled as a one-word document."""
     top = top_pmi_selection(spark, data_dir, [1]).where(F.col("rank") <= 10)
     lex = load_lexicon(spark, data_dir)
-    labelled = labeling.with_labels(top.select("rank", "term", "label").withColumnRenamed("label", "pmi_label"), lex, ["term"], text_col="term")
+    labelled = labeling.with_labels(top.select("rank", "term", "label").withColumnRenamed("label", "pmi_label"), lex, text_col="term")
     return labelled.select("rank", "term", "pmi_label", F.col("label").alias("topic"))
 
 
@@ -187,7 +172,7 @@ def top_term_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per page: its highest rev_id, latest extraction among copies."""
-    return corpus.latest_revisions(tables.articles(spark, data_dir))
+    return corpus.latest_revisions(tables.read_table(spark, data_dir, "articles"))
 
 
 def long_article_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,37 +27,48 @@ CASES = [
 ]
 
 
-def _lexicon(spark, max_inline=1000):
+def _lexicon(spark, unrelated_forms=0):
     kw = spark.createDataFrame(LEXICON, "topic string, priority int, keyword string")
     lem = spark.createDataFrame(LEMMAS, "form string, lemma string")
-    return Lexicon(kw, lem, max_inline_entries=max_inline)
+    more = spark.range(unrelated_forms).selectExpr("concat('x', id, 's') AS form", "concat('x', id) AS lemma")
+    return Lexicon(kw, lem.union(more))
 
 
 def _docs(spark):
     return spark.createDataFrame([(i, t) for i, t, _, _ in CASES], "doc_id long, text string")
 
 
-def test_label_cases_inline(spark):
-    lex = _lexicon(spark)
-    assert lex.inline
-    got = {r.doc_id: (r.label, r.score) for r in labeling.with_labels(_docs(spark), lex, ["doc_id"]).collect()}
+def test_label_cases(spark):
+    got = {r.doc_id: (r.label, r.score) for r in labeling.with_labels(_docs(spark), _lexicon(spark)).collect()}
     assert got == {i: (lab, s) for i, _, lab, s in CASES}
 
 
-def test_relational_plan_agrees(spark):
-    lex = _lexicon(spark, max_inline=0)
-    assert not lex.inline
-    got = {r.doc_id: (r.label, r.score) for r in labeling.with_labels(_docs(spark), lex, ["doc_id"]).collect()}
-    assert got == {i: (lab, s) for i, _, lab, s in CASES}
-
-
-def test_lemma_sets_both_plans(spark):
-    docs = _docs(spark)
-    inline = {r.doc_id: r.lemmas for r in labeling.with_lemmas(docs, _lexicon(spark), ["doc_id"]).collect()}
-    joined = {r.doc_id: r.lemmas for r in labeling.with_lemmas(docs, _lexicon(spark, 0), ["doc_id"]).collect()}
-    assert inline == joined
-    assert inline[4] == ["law", "team"]
-    assert inline[10] is None and inline[9] == []
+def test_large_dictionary_labels_batches_and_streams_alike(spark, scratch_dir):
+    lex = _lexicon(spark, unrelated_forms=300_000)
+    expected = {i: (lab, s) for i, _, lab, s in CASES}
+    assert {r.doc_id: (r.label, r.score) for r in labeling.with_labels(_docs(spark), lex).collect()} == expected
+    _docs(spark).write.parquet(f"{scratch_dir}/docs")
+    stream = labeling.with_labels(spark.readStream.schema("doc_id long, text string").parquet(f"{scratch_dir}/docs"), lex)
+    sink = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/progress")
+    sink.trigger(availableNow=True).start(f"{scratch_dir}/labels").awaitTermination()
+    assert {r.doc_id: (r.label, r.score) for r in spark.read.parquet(f"{scratch_dir}/labels").collect()} == expected
+
+
+def test_lemma_sets(spark):
+    found = {r.doc_id: r.lemmas for r in labeling.with_lemmas(_docs(spark), _lexicon(spark)).collect()}
+    assert found[1] == ["a", "goal", "score", "team"]
+    assert found[4] == ["law", "team"]
+    assert found[8] == ["goal2", "team_a", "winning"]
+    assert found[10] is None and found[9] == []
+
+
+def test_texts_are_labelled_before_copies_go(spark, small_dir):
+    # Made-up repeat of every document.
+    docs = _docs(spark).union(_docs(spark))
+    rows = labeling.topic_score_rows(docs, _lexicon(spark), ["doc_id"])
+    assert rows.count() == rows.distinct().count() > 0
+    plan = queries.article_topic_labels(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_topic_score_rows(spark):

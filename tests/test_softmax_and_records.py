@@ -74,7 +74,7 @@ def test_margins_of_the_winning_topic(spark):
 
 def test_labels_are_computed_once(spark):
     rows = spark.createDataFrame([(1, "goal vote")], "rev_id bigint, text string")
-    labelled = with_tokens(with_labels(rows, _lexicon(spark), ["rev_id"]))
+    labelled = with_tokens(with_labels(rows, _lexicon(spark)))
     for frame in (label_index_table(labelled), term_mutual_information(labelled)):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         scans = plan.count("LogicalRDD") + plan.count("LocalRelation")
