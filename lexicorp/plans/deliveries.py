@@ -1,15 +1,17 @@
 """Merging daily deliveries of article files into a current-revision corpus table.
 
 A delivery is the set of rows whose ``shard`` starts with that day
-(``YYYYMMDD``).  Deliveries are applied in date order.  After each one the
-merged table is written as a new version and a commit record naming it is
-written last; a restart reads the commit records and resumes at the first
-day without one, and re-applying a committed day changes nothing because the
-merge keeps, per page, the row with the highest (rev_id, extracted_at).
+(``YYYYMMDD``).  Deliveries are applied in date order.  Each adds one part to
+the target, with the newest row of every page it holds, and a commit record that
+names all parts is written last.  The target is the newest row per page over its
+parts, which are merged into one when there are many; so a day costs about as
+much as it delivers, not as much as the target holds.  A restart resumes at the
+first day without a record, and re-applying a committed day changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -17,24 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicorp.operators.corpus import latest_revisions
+from lexicorp.session import work_root
+from lexicorp.sources import tables
 from lexicorp.sources.fingerprint import list_names, read_text, write_text
 from lexicorp.sources.tables import ARTICLE_COLUMNS
 
+#: Parts that a target may have before they are merged.
+MOST_PARTS = 16
+
 
 def delivery_day(shard_col: str = "shard") -> F.Column:
     return F.substring(F.col(shard_col), 1, 8)
 
 
-def merge_delivery(target: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Upsert: a delivered row wins when its (rev_id, extracted_at) is higher than the target's."""
-    rows = delivery.select(*ARTICLE_COLUMNS)
-    if target is not None:
-        rows = target.select(*ARTICLE_COLUMNS).unionByName(rows)
-    return latest_revisions(rows)
-
-
 class DeliveryMerge:
-    """State of a merged target under ``root``: versions and one commit record per applied day."""
+    """State of a merged target under ``root``: its parts and one commit record per applied day."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,58 +41,59 @@ class DeliveryMerge:
         self._applied: dict[str, dict] | None = None
 
     def applied(self) -> dict[str, dict]:
-        if self._applied is not None:
-            return self._applied
-        out = {}
-        for name in list_names(self.spark, f"{self.root}/_applied"):
-            if name.endswith(".json"):
-                rec = json.loads(read_text(self.spark, f"{self.root}/_applied/{name}") or "{}")
-                out[rec["day"]] = rec
-        self._applied = out
-        return out
+        """The commit records by day, in the order in which the days were applied."""
+        if self._applied is None:
+            names = [n for n in list_names(self.spark, f"{self.root}/_applied") if n.endswith(".json")]
+            records = [json.loads(read_text(self.spark, f"{self.root}/_applied/{name}")) for name in names]
+            self._applied = {r["day"]: r for r in sorted(records, key=lambda r: r["step"])}
+        return self._applied
+
+    def _parts(self) -> list[str]:
+        records = list(self.applied().values())
+        return records[-1]["parts"] if records else []
+
+    def _newest(self, parts: list[str]) -> DataFrame:
+        return latest_revisions(self.spark.read.parquet(*parts))
 
     def current(self) -> DataFrame | None:
-        applied = self.applied()
-        if not applied:
-            return None
-        return self.spark.read.parquet(applied[max(applied)]["version"])
+        return self._newest(self._parts()) if self.applied() else None
 
     def apply(self, day: str, delivery: DataFrame) -> bool:
         """Apply one day; returns False (and does nothing) if that day is already committed."""
         applied = self.applied()
         if day in applied:
             return False
-        if applied and day < max(applied):
-            raise ValueError(f"delivery {day} is older than the last applied day {max(applied)}")
-        version = f"{self.root}/versions/{day}-{uuid.uuid4().hex[:8]}"
-        merge_delivery(self.current(), delivery).write.mode("errorifexists").parquet(version)
-        record = {"day": day, "version": version}
+        part = f"{self.root}/parts/{day}-{uuid.uuid4().hex[:8]}"
+        latest_revisions(delivery.select(*ARTICLE_COLUMNS)).write.mode("errorifexists").parquet(part)
+        parts = [*self._parts(), part]
+        if len(parts) > MOST_PARTS:
+            merged = f"{self.root}/parts/merged-{uuid.uuid4().hex[:8]}"
+            self._newest(parts).write.mode("errorifexists").parquet(merged)
+            parts = [merged]
+        record = {"day": day, "step": len(applied), "parts": parts}
         write_text(self.spark, f"{self.root}/_applied/{day}.json", json.dumps(record))
         applied[day] = record
         return True
 
-    def run(self, articles: DataFrame, stop_after: int | None = None) -> DataFrame:
-        """Apply every delivery of ``articles`` not yet committed, in date order."""
-        # Stage the input once, partitioned by day, so each delivery reads only its own folder.
-        stage_path = f"{self.root}/_staged/{uuid.uuid4().hex[:8]}"
-        articles.withColumn("_day", delivery_day()).write.partitionBy("_day").parquet(stage_path)
-        staged = self.spark.read.parquet(stage_path).withColumn("_day", F.col("_day").cast("string"))
-        days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
-        done = 0
-        for day in days:
-            if self.apply(day, staged.where(F.col("_day") == day).drop("_day")):
-                done += 1
-                if stop_after is not None and done >= stop_after:
-                    break
+    def run(self, articles: DataFrame, stop_after: int | None = None) -> DataFrame | None:
+        """Apply every delivery of ``articles`` not yet committed, in date order; at most ``stop_after`` of them."""
+        rows = articles.withColumn("_day", delivery_day())
+        found = {r["_day"] for r in rows.select("_day").distinct().collect()}
+        days = sorted(found - set(self.applied()))[:stop_after]
+        if days:
+            # Stage the new days once, partitioned, so that each delivery reads only its own folder.
+            staged = f"{self.root}/_staged/{uuid.uuid4().hex[:8]}"
+            rows.where(F.col("_day").isin(days)).write.partitionBy("_day").parquet(staged)
+            for day in days:
+                self.apply(day, self.spark.read.parquet(f"{staged}/_day={day}"))
         return self.current()
 
 
 def daily_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the articles table's deliveries, day by day, into one row per page (restartable)."""
-    from lexicorp.session import work_root
-    from lexicorp.sources import tables
-    from lexicorp.sources.fingerprint import fingerprint
-
-    fp = fingerprint(spark, [tables.table_path(data_dir, "articles")], {"job": "delivery_merge"})
-    merge = DeliveryMerge(spark, f"{work_root(spark)}/delivery_merge/{fp}")
-    return merge.run(tables.articles(spark, data_dir))
+    """Merge the articles table's deliveries, day by day, into one row per page (restartable).
+
+    The target belongs to ``data_dir``: a later call applies only the days that are new there.
+    """
+    target = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    merge = DeliveryMerge(spark, f"{work_root(spark)}/delivery_merge/{target}")
+    return merge.run(tables.read_table(spark, data_dir, "articles"))

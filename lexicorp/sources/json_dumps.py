@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexicorp.session import fresh_folder
 from lexicorp.sources.fingerprint import _hadoop_fs, file_listing
 from lexicorp.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA, SECTIONS_SCHEMA
 
@@ -70,6 +71,7 @@ def ingest_section_files(spark: SparkSession, folder: str, suffix: str = ".json"
 
     ``report`` lists (file_path, problem) for files that are neither kind or
     hold content that does not parse; their good rows are still returned.
+    Both are written below the work folder.
     """
     files = [p for p, _, _ in file_listing(spark, folder) if p.endswith(suffix)]
     kinds = {p: _first_byte(spark, p) for p in files}
@@ -87,14 +89,17 @@ def ingest_section_files(spark: SparkSession, folder: str, suffix: str = ".json"
                 .option("multiLine", str(multiline).lower())
                 .json(paths)
                 .withColumn("file_path", F.input_file_name())
-                .cache()
             )
     cols = [f.name for f in SECTIONS_SCHEMA.fields]
     if parts:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     else:
         rows = spark.createDataFrame([], schema.add(T.StructField("file_path", T.StringType())))
+    out = fresh_folder(spark, "section_dump")
+    rows.write.parquet(f"{out}/parsed")
+    rows = spark.read.parquet(f"{out}/parsed")
     sections = rows.where(F.col(CORRUPT).isNull()).select(*cols)
     bad = rows.where(F.col(CORRUPT).isNotNull()).select("file_path", F.lit("content does not parse").alias("problem")).distinct()
     unknown = spark.createDataFrame([(p, "not a JSON array or JSON Lines file") for p in other], "file_path string, problem string")
-    return sections, bad.unionByName(unknown)
+    bad.unionByName(unknown).write.parquet(f"{out}/report")
+    return sections, spark.read.parquet(f"{out}/report")

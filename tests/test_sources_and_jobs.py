@@ -6,11 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from lexicorp.operators.corpus import latest_revisions
+from lexicorp.plans import deliveries
 from lexicorp.plans.deliveries import DeliveryMerge
 from lexicorp.sources import json_dumps
 from lexicorp.sources.reuse import ReusableOutputs
 from lexicorp.sources.tables import ARTICLES_SCHEMA
 from lexicorp.sources.term_lists import read_term_list, write_term_list
+from lexicorp.streaming import sinks
 
 
 def test_term_list_round_trip(spark, scratch_dir):
@@ -97,3 +99,32 @@ def test_delivery_merge_restart_and_replay(spark, scratch_dir):
     again = DeliveryMerge(spark, f"{scratch_dir}/merge")
     assert again.apply("20261003", articles) is False
     assert sorted(again.current().collect()) == expected
+
+
+def test_a_new_day_is_all_that_a_later_merge_applies(spark, scratch_dir):
+    articles = _made_up_articles(spark)
+    DeliveryMerge(spark, f"{scratch_dir}/merge").run(articles.where("shard < '20261003'"))
+    later = DeliveryMerge(spark, f"{scratch_dir}/merge")
+    before = len(os.listdir(f"{scratch_dir}/merge/parts"))
+    assert sorted(later.run(articles).collect()) == sorted(latest_revisions(articles).collect())
+    assert list(later.applied()) == ["20261001", "20261002", "20261003"]
+    assert len(os.listdir(f"{scratch_dir}/merge/parts")) == before + 1
+
+
+def test_merge_of_many_days_joins_its_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "MOST_PARTS", 2)
+    articles = _made_up_articles(spark)
+    merge = DeliveryMerge(spark, f"{scratch_dir}/merge")
+    assert sorted(merge.run(articles).collect()) == sorted(latest_revisions(articles).collect())
+    assert len(merge.applied()["20261003"]["parts"]) == 1
+
+
+def test_snapshots_keep_the_newest_row_of_each_key(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 2)
+    log = sinks.BatchCommitLog(spark, f"{scratch_dir}/counts")
+    schema = "term string, count long"
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("a", 3), ("b", 1)], [("b", 2)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id, ["term"])
+    log.write_batch(spark.createDataFrame([("a", 99)], schema), 1, ["term"])  # a replay changes nothing
+    rows = {(r.term, r["count"], r.batch_id) for r in log.read_rows(schema).collect()}
+    assert rows == {("a", 3, 1), (None, 1, 0), ("b", 1, 1), ("b", 2, 2)}
