@@ -22,7 +22,7 @@ from lexicorp.operators.corpus import latest_revisions
 from lexicorp.session import work_root
 from lexicorp.sources import tables
 from lexicorp.sources.fingerprint import list_names, read_text, write_text
-from lexicorp.sources.tables import ARTICLE_COLUMNS
+from lexicorp.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA
 
 #: Parts that a target may have before they are merged.
 MOST_PARTS = 16
@@ -53,7 +53,7 @@ class DeliveryMerge:
         return records[-1]["parts"] if records else []
 
     def _newest(self, parts: list[str]) -> DataFrame:
-        return latest_revisions(self.spark.read.parquet(*parts))
+        return latest_revisions(self.spark.read.schema(ARTICLES_SCHEMA).parquet(*parts))
 
     def current(self) -> DataFrame | None:
         return self._newest(self._parts()) if self.applied() else None
@@ -85,7 +85,7 @@ class DeliveryMerge:
             staged = f"{self.root}/_staged/{uuid.uuid4().hex[:8]}"
             rows.where(F.col("_day").isin(days)).write.partitionBy("_day").parquet(staged)
             for day in days:
-                self.apply(day, self.spark.read.parquet(f"{staged}/_day={day}"))
+                self.apply(day, self.spark.read.schema(ARTICLES_SCHEMA).parquet(f"{staged}/_day={day}"))
         return self.current()
 
 
