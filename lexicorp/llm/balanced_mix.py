@@ -2,12 +2,12 @@
 
 Every document of a source is wanted equally often, say 1.3 times: once for
 sure, and once more with chance 0.3.  The cube method settles these chances.  It
-moves the chances of a few documents at a time along a direction that changes
-neither the expected number of documents nor of words, until one of them
-reaches 0 or 1.  At most two documents of a block stay open; the open ones of
-all blocks of a source meet again, level by level, until a single block is left.
-There a dozen documents of different length sit out, and the best choice among
-them and the open ones brings the words within a few of the target.
+moves the chances of a block's documents along a direction that changes neither
+the expected number of documents nor of words, until one of them reaches 0 or 1.
+At most two documents of a block stay open, and a dozen of different length sit
+out.  Those of all blocks of a source meet again, level by level, until the
+source has a single block, be it at the first level or later.  There the best
+choice among the last ones brings the words within a few of the target.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Documents that one task settles together.
 BLOCK = 2_000
-#: Documents of a source that sit out until the last decision.
+#: Documents of each block that sit out, so that every source has as many for its last decision.
 LANDING = 12
 
 
@@ -55,22 +55,36 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WE
 
 
 def flight(chance: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
-    """Chances moved to 0 or 1, all but at most two, with their sum and the expected words unchanged."""
-    chance, rng, open_units = chance.copy(), np.random.default_rng(seed), []
-    for unit in np.flatnonzero((chance > 0) & (chance < 1)).tolist():
-        open_units.append(unit)
-        if len(open_units) < 3:
+    """Chances moved to 0 or 1, all but at most two, with their sum and the expected words unchanged.
+
+    One document after the other is settled, and all later ones make up for it
+    together.  So a document much longer than the rest does not stay open, if it comes first.
+    """
+    chance, rng = chance.copy(), np.random.default_rng(seed)
+    rest = np.flatnonzero((chance > 0) & (chance < 1))
+    skipped = 0
+    while len(rest) - skipped > 1:
+        now, words = chance[rest], size[rest].astype(float)
+        room = now * (1 - now)
+        room[: skipped + 1] = 0
+        apart = words - room @ words / room.sum()
+        spread = room @ apart**2
+        lead = apart[skipped]
+        if spread > 1e-9 * room.sum():
+            way = -room * (1 / room.sum() + lead * apart / spread)
+        elif abs(lead) < 1e-6:
+            way = -room / room.sum()
+        else:  # All later ones are equally long and cannot make up for this one.
+            skipped += 1
             continue
-        a, b, c = (int(size[u]) for u in open_units)
-        way = np.array([b - c, c - a, a - b] if len({a, b, c}) > 1 else [1, -1, 0], float)
-        now = chance[open_units]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            up = np.nanmin(np.where(way > 0, (1 - now) / way, np.where(way < 0, -now / way, np.nan)))
-            down = np.nanmin(np.where(way > 0, now / way, np.where(way < 0, (now - 1) / way, np.nan)))
+        way[skipped] = 1
+        moving = way != 0
+        now, way = now[moving], way[moving]
+        up = np.min(np.where(way > 0, 1 - now, now) / abs(way))
+        down = np.min(np.where(way > 0, now, 1 - now) / abs(way))
         now = now + way * (up if rng.random() * (up + down) < down else -down)
-        now = np.where(now < 1e-9, 0, np.where(now > 1 - 1e-9, 1, now))
-        chance[open_units] = now
-        open_units = [u for u in open_units if 0 < chance[u] < 1]
+        chance[rest[moving]] = np.where(now < 1e-9, 0, np.where(now > 1 - 1e-9, 1, now))
+        rest = rest[(chance[rest] > 0) & (chance[rest] < 1)]
     return chance
 
 
@@ -84,10 +98,11 @@ def landing(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     return chance
 
 
-def _settle(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The flight of one block, with the landing if it is the last of its source.
+def _settle(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The flight of one block, with the landing if it is the only one left of its source.
 
-    Long documents go first, so that those left open are short.
+    Long documents go first, so that those left open are short.  Some of the
+    shorter half sit out, for the landing to choose among.
     """
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -95,11 +110,12 @@ def _settle(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
         size = rows["size"].to_numpy()
         chance = rows["chance"].to_numpy(copy=True)
         free = (chance > 0) & (chance < 1)
-        if last and free.any():
-            at = np.flatnonzero(free)
+        at = np.flatnonzero(free & (size > 0))
+        at = at[max(min(len(at) // 2, len(at) - LANDING), 0) :]
+        if len(at):
             free[at[np.unique(np.linspace(0, len(at) - 1, LANDING).astype(int))]] = False
         chance[free] = flight(chance[free], size[free], seed + 7919 * int(rows["block"].iloc[0]))
-        return rows.assign(chance=landing(chance, size) if last else chance)
+        return rows.assign(chance=landing(chance, size) if rows["n"].iloc[0] <= BLOCK else chance)
 
     return settle
 
@@ -138,11 +154,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed:
     most, level, settled = max([r["n"] for r in totals], default=0), 0, None
     while True:
         last = most <= BLOCK
-        blocks = F.lit(1) if last else F.ceil(F.col("n") / BLOCK)
+        blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.lit(1))
         moved = (
             state.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(level)), blocks).cast("bigint"))
             .groupBy("source", "block")
-            .applyInPandas(_settle(seed + level, last), schema)
+            .applyInPandas(_settle(seed + level), schema)
             .drop("block")
             .checkpoint()
         )
@@ -151,9 +167,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed:
         settled = done if settled is None else settled.union(done)
         if last:
             break
-        # A block leaves two open documents at most.
-        state = moved.where(still_open).withColumn("n", (2 * F.ceil(F.col("n") / BLOCK)).cast("bigint"))
-        most, level = 2 * -(-most // BLOCK), level + 1
+        # A block leaves two open documents at most, besides those that sit out.
+        left = LANDING + 2
+        state = moved.where(still_open).withColumn("n", (left * F.ceil(F.col("n") / BLOCK)).cast("bigint"))
+        most, level = left * -(-most // BLOCK), level + 1
     copies = (F.col("sure") + F.col("chance")).cast("bigint")
     return settled.select(
         "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")

@@ -99,6 +99,16 @@ def test_mix_reaches_its_targets(spark, monkeypatch):
     assert {r["doc_id"]: r["taken"] for r in again} == {r["doc_id"]: r["taken"] for r in found}
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(balanced_mix, "BLOCK", 100)
+    rng = np.random.default_rng(4)
+    rows = [(i, "large" if i < 900 else f"small {i % 4}", "w " * int(rng.integers(20, 900))) for i in range(1200)]
+    rows += [(2000 + i, f"small {i}", "w " * 9000) for i in range(4)]
+    found = balanced_mix.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()
+    for source, target in {r["source"]: r["target"] for r in found}.items():
+        assert abs(sum(r["taken"] for r in found if r["source"] == source) - target) <= 10
+
+
 PAGE = """<html><head><title>T</title></head><body><nav><li>menu</nav><article><h1>A &amp; b</h1><p>One
   <b>two<br>three<p>four <span class="ad">buy</span> five<script>"</p>"</script><ul><li>x<li>y</ul>{}
   <div class="comments"><p>no</div></article><footer>f</footer></body></html>"""
