@@ -2,10 +2,11 @@
 
 Every page is read into its text blocks.  Each block knows the hashes of the
 container elements around it (lists, tables, sections and the like).  Spark
-counts, for each host, on how many different articles a container occurs; one
-that recurs on many of them is part of the site's template and its blocks go.
-Paragraphs and headings of an article never count as template by themselves, so
-a sentence that many articles share stays.
+counts on how many different articles of a host a container occurs, near copies
+of an article counted once; one that recurs on a large enough share of them is
+part of the site's template and its blocks go.  Paragraphs and headings of an
+article never count as template by themselves, so a sentence that many articles
+share stays.
 """
 
 from __future__ import annotations
@@ -19,10 +20,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicorp.llm.groups import connected_components
+from lexicorp.llm.simhash import fingerprint_links, fingerprint_of
+from lexicorp.session import ensure_checkpoint_dir
 from lexicorp.sources.tables import read_table
 
-#: Different articles of a host on which a container must recur to be template.
-TEMPLATE_ARTICLES = 10
+#: Different articles of a host on which an element must recur to be template.
+TEMPLATE_ARTICLES = 3
+#: Kinds of elements, kept in the two low bits of their hashes.
+OUTSIDE, INSIDE = 0, 1
+#: Share of a host's different articles on which each kind must recur besides: around the article, or in it.
+TEMPLATE_SHARES = {OUTSIDE: 0.5, INSIDE: 0.9}
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -36,6 +44,8 @@ BOILERPLATE = set(
 CONTAINERS = set("div dl details fieldset figure ol section table ul".split())
 MAIN = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that count like containers outside an article.
+LINES = HEADINGS | {"p"}
 #: Words in a class, id or role that mark an element as boilerplate.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -67,6 +77,10 @@ def _is_marked(attributes: str) -> bool:
     return bool(values) and not MARKS.isdisjoint(re.split(r"[^a-z]+", values.lower()))
 
 
+def _hash(text: str, kind: int) -> int:
+    return ((xxhash.xxh64_intdigest(text) - (1 << 63)) & ~3) | kind
+
+
 def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     """The blocks of a page in order, each with the hashes of the containers around it.
 
@@ -89,8 +103,9 @@ def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
         while len(stack) > depth:
             element = stack.pop()
             inner = f"<{element.tag}>" + "\n".join(element.parts)
-            if element.tag in CONTAINERS and not element.dropped and element.first < len(blocks):
-                digest = xxhash.xxh64_intdigest(inner) - (1 << 63)
+            counts = element.tag in CONTAINERS or (element.tag in LINES and not element.main)
+            if counts and not element.dropped and element.first < len(blocks):
+                digest = _hash(inner, INSIDE if element.main else OUTSIDE)
                 for _, around, _ in blocks[element.first :]:
                     around.append(digest)
             stack[-1].parts.append(inner)
@@ -148,41 +163,77 @@ def page_blocks(html: Column) -> Column:
     return read(html)
 
 
+def page_outlines(html: Column) -> Column:
+    """The fingerprint of each page's text, and the hashes of what may be template on it."""
+
+    @F.pandas_udf("fingerprint bigint, containers array<bigint>")
+    def outline(pages: pd.Series) -> pd.DataFrame:
+        found = [text_blocks(page) for page in pages]
+        return pd.DataFrame(
+            {
+                "fingerprint": pd.Series([fingerprint_of("\n".join(t for t, _ in blocks)) for blocks in found], dtype="int64"),
+                "containers": pd.Series([list({a for _, around in blocks for a in around}) for blocks in found], dtype=object),
+            }
+        )
+
+    return outline(html)
+
+
 def host_of(url: Column) -> Column:
     """The host of an address in lower case, empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
+def _recurring(seen: DataFrame, article: str, least: int, shares: dict[int, float]) -> DataFrame:
+    """``host, container`` of what recurs on ``least`` different articles of a host and on its kind's share of them."""
+    articles = seen.select("host", article).distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    share = F.element_at(
+        F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("container").bitwiseAND(F.lit(3)).cast("int")
+    )
+    return (
+        seen.select("host", article, F.explode("containers").alias("container"))
+        .distinct()
+        .groupBy("host", "container")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= least)
+        .join(articles, "host")
+        .where(F.col("n") >= share * F.col("articles"))
+        .select("host", "container")
+    )
+
+
 def main_texts(pages: DataFrame, template_articles: int = TEMPLATE_ARTICLES) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages (page_id, url, html)``.
 
-    A null or empty page has an empty text.  Copies of one article count once
-    when containers are counted, so copied pages keep their text.  Pages
-    without a host share the empty one.  Repeated rows each get a row.
+    A null or empty page has an empty text.  Copies and near copies of one
+    article count once when containers are counted, so copied pages keep their
+    text.  Pages without a host share the empty one.  Repeated rows each get a row.
     """
-    read = pages.select("page_id", "url", page_blocks(pages["html"]).alias("blocks"))
-    containers = read.select(
-        "page_id",
-        host_of(F.col("url")).alias("host"),
-        F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("article"),
-        F.explode_outer(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))).alias("container"),
-    ).where("container is not null")
-    template = (
-        containers.select("host", "container", "article")
-        .distinct()
-        .groupBy("host", "container")
-        .count()
-        .where(F.col("count") >= template_articles)
-        .drop("count")
+    ensure_checkpoint_dir(pages.sparkSession)
+    seen = (
+        pages.select("page_id", host_of(F.col("url")).alias("host"), page_outlines(F.col("html")).alias("outline"))
+        .select("page_id", "host", "outline.*")
+        .checkpoint()
+    )
+    # Only hosts where something recurs need their near copies found.
+    often = _recurring(seen, "fingerprint", template_articles, dict.fromkeys(TEMPLATE_SHARES, 0.0))
+    concerned = seen.join(often.select("host").distinct(), "host", "left_semi").checkpoint()
+    prints = concerned.select("fingerprint", F.col("fingerprint").alias("rep")).distinct()
+    near = connected_components(fingerprint_links(prints))
+    grouped = concerned.join(near, concerned["fingerprint"] == near["node"], "left").withColumn(
+        "article", F.coalesce("component", "fingerprint")
     )
+    template = _recurring(grouped, "article", template_articles, TEMPLATE_SHARES)
     dropped = (
-        containers.join(template, ["host", "container"])
+        concerned.select("page_id", "host", F.explode("containers").alias("container"))
+        .join(template, ["host", "container"])
         .groupBy("page_id")
         .agg(F.collect_set("container").alias("dropped"))
     )
     kept = F.filter("blocks", lambda b: F.coalesce(~F.arrays_overlap(b["around"], "dropped"), F.lit(True)))
     return (
-        read.join(dropped, "page_id", "left")
+        pages.select("page_id", "url", page_blocks(pages["html"]).alias("blocks"))
+        .join(dropped, "page_id", "left")
         .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )

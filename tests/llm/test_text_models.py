@@ -119,8 +119,27 @@ def test_page_text(spark):
     rows = [(i, f"https://h.example/{i}", PAGE.format(f"<p>own {i}</p>{shared}")) for i in range(12)]
     rows += [(50, None, None), (51, "https://h.example/z", ""), (52, "https://other.example/", PAGE.format(shared))]
     found = {r["page_id"]: r for r in page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
-    assert found[3]["text"].split("\n") == ["A & b", "One two three", "four five", "x", "y", "own 3"] or found[3]["text"].split("\n") == [
-        "A & b", "One two three", "four five", "own 3"
-    ]
+    assert found[3]["text"].split("\n") == ["A & b", "One two three", "four five", "own 3"]
     assert "read more here" in found[52]["text"]
     assert (found[50]["text"], found[51]["n_chars"]) == ("", 0)
+
+
+def _pages(spark, bodies):
+    rows = [(i, f"https://{host}.example/{i}", f"<body>{body}</body>") for i, (host, body) in enumerate(bodies)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def _made_up_text(seed, words=120):
+    return " ".join(f"w{n}" for n in np.random.default_rng(seed).integers(0, 5000, words))
+
+
+def test_only_what_a_large_share_of_a_site_repeats_is_template(spark):
+    table = "<table><tr><td>shared figures</table>"
+    some = [("big", f"<article><p>{_made_up_text(i)}</p>{table if i < 12 else ''}</article>") for i in range(40)]
+    assert sum("shared figures" in text for text in _pages(spark, some)) == 12
+    text = _made_up_text(99, 600)  # near copies of one article, and few others
+    copies = [("copied", f"<article><p>{text} {i}</p>{table}</article>") for i in range(20)]
+    assert all("shared figures" in page for page in _pages(spark, copies))
+    small = [("small", f"<div>{_made_up_text(i)}</div><p>All rights reserved</p><ul><li>Home</ul>") for i in range(4)]
+    assert _pages(spark, small) == [_made_up_text(i) for i in range(4)]
