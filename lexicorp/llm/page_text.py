@@ -1,12 +1,13 @@
-"""Main text of web pages: marked boilerplate goes by its element, unmarked boilerplate because a site repeats it.
+"""Main text of web pages: boilerplate goes by its element, or because a site repeats it.
 
 Every page is read into its text blocks.  Each block knows the hashes of the
-container elements around it (lists, tables, sections and the like).  Spark
-counts on how many different articles of a host a container occurs, near copies
-of an article counted once; one that recurs on a large enough share of them is
-part of the site's template and its blocks go.  Paragraphs and headings of an
-article never count as template by themselves, so a sentence that many articles
-share stays.
+elements around it that may be template: containers such as lists, tables and
+sections by their content, and elements with a telling class or id by that
+name, whatever they hold.  Spark counts on how many different articles of a
+host each occurs, near copies of an article counted once.  What recurs on a
+large enough share of them is template and its blocks go.  Paragraphs and
+headings of an article never count by themselves, so a sentence that many
+articles share stays.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from lexicorp.sources.tables import read_table
 #: Different articles of a host on which an element must recur to be template.
 TEMPLATE_ARTICLES = 3
 #: Kinds of elements, kept in the two low bits of their hashes.
-OUTSIDE, INSIDE = 0, 1
-#: Share of a host's different articles on which each kind must recur besides: around the article, or in it.
-TEMPLATE_SHARES = {OUTSIDE: 0.5, INSIDE: 0.9}
+OUTSIDE, INSIDE, NAMED = 0, 1, 2
+#: Share of a host's different articles on which each kind must recur besides: around the article, in it, or named as boilerplate.
+TEMPLATE_SHARES = {OUTSIDE: 0.5, INSIDE: 0.9, NAMED: 0.1}
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -46,7 +47,7 @@ MAIN = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that count like containers outside an article.
 LINES = HEADINGS | {"p"}
-#: Words in a class, id or role that mark an element as boilerplate.
+#: Classes, ids and roles that boilerplate often has.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
@@ -59,7 +60,7 @@ TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 BLOCKS = "array<struct<text: string, around: array<bigint>>>"
 
 
@@ -69,12 +70,14 @@ class _Element:
     dropped: bool
     main: bool
     first: int
+    name: str = ""
     parts: list[str] = field(default_factory=list)
 
 
-def _is_marked(attributes: str) -> bool:
-    values = " ".join("".join(found) for found in MARKED.findall(attributes)) if "=" in attributes else ""
-    return bool(values) and not MARKS.isdisjoint(re.split(r"[^a-z]+", values.lower()))
+def _marks(attributes: str) -> set[str]:
+    """The whole classes, ids and roles of an element that boilerplate often has."""
+    found = NAMES.findall(attributes) if "=" in attributes else ()
+    return {word for value in found for word in "".join(value).lower().split()} & MARKS if found else set()
 
 
 def _hash(text: str, kind: int) -> int:
@@ -82,7 +85,10 @@ def _hash(text: str, kind: int) -> int:
 
 
 def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """The blocks of a page in order, each with the hashes of the containers around it.
+    """The blocks of a page in order, each with the hashes of what may be template around it.
+
+    A line ends with a newline.  It is one block, or several if a part of it
+    is in an inline element that may be template.
 
     Text counts if it is inside an article or main element, or anywhere in a
     page without either, and not inside boilerplate.  Elements left open end
@@ -90,24 +96,34 @@ def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     """
     html = html or ""
     blocks: list[tuple[str, list[int], bool]] = []
-    stack, pending = [_Element("", False, False, 0)], []
+    stack, pending, in_line = [_Element("", False, False, 0)], [], False
 
-    def flush() -> None:
-        text = " ".join("".join(pending).split())
+    def flush(ends_line: bool = True) -> None:
+        nonlocal in_line
+        text = "".join(pending)
         pending.clear()
+        text = " ".join(text.split()) if ends_line and not in_line else re.sub(r"\s+", " ", text)
         if text:
-            blocks.append((text, [], stack[-1].main))
+            blocks.append((text if in_line or not ends_line else text + "\n", [], stack[-1].main))
             stack[-1].parts.append(text)
+        if in_line and ends_line:
+            blocks.append(("\n", [], stack[-1].main))
+        in_line = not ends_line and (in_line or bool(text))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
+            if stack[-1].name and stack[-1].tag in INLINE:
+                flush(ends_line=False)
             element = stack.pop()
             inner = f"<{element.tag}>" + "\n".join(element.parts)
-            counts = element.tag in CONTAINERS or (element.tag in LINES and not element.main)
-            if counts and not element.dropped and element.first < len(blocks):
-                digest = _hash(inner, INSIDE if element.main else OUTSIDE)
+            found = []
+            if element.tag in CONTAINERS or (element.tag in LINES and not element.main):
+                found.append(_hash(inner, INSIDE if element.main else OUTSIDE))
+            if element.name:
+                found.append(_hash(element.name, NAMED))
+            if found and not element.dropped:
                 for _, around, _ in blocks[element.first :]:
-                    around.append(digest)
+                    around.extend(found)
             stack[-1].parts.append(inner)
 
     def open_at(tags: set[str], stop: set[str]) -> int:
@@ -142,9 +158,16 @@ def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
             close(depth)
         above = stack[-1]
         title = tag in HEADINGS and above.tag == "header" and above.main
-        marked = tag not in MAIN | {"html", "body"} and (tag in BOILERPLATE or _is_marked(token["attributes"]))
-        dropped = (above.dropped and not title) or marked or (tag in MAIN and _is_marked(token["attributes"]))
-        stack.append(_Element(tag, dropped, above.main or tag in MAIN, len(blocks)))
+        dropped = (above.dropped and not title) or tag in BOILERPLATE
+        marks = set() if dropped or tag in ("html", "body") else _marks(token["attributes"])
+        if tag in MAIN and not above.main:
+            marks = set()
+            for element in stack:  # what holds the article is no boilerplate by its name
+                element.name = ""
+        name = " ".join([tag, *sorted(marks)]) if marks else ""
+        if name and tag in INLINE:
+            flush(ends_line=False)
+        stack.append(_Element(tag, dropped, above.main or tag in MAIN, len(blocks), name))
     if not stack[-1].dropped:
         pending.append(unescape(html[at:]))
     flush()
@@ -171,7 +194,7 @@ def page_outlines(html: Column) -> Column:
         found = [text_blocks(page) for page in pages]
         return pd.DataFrame(
             {
-                "fingerprint": pd.Series([fingerprint_of("\n".join(t for t, _ in blocks)) for blocks in found], dtype="int64"),
+                "fingerprint": pd.Series([fingerprint_of("".join(t for t, _ in blocks)) for blocks in found], dtype="int64"),
                 "containers": pd.Series([list({a for _, around in blocks for a in around}) for blocks in found], dtype=object),
             }
         )
@@ -202,6 +225,12 @@ def _recurring(seen: DataFrame, article: str, least: int, shares: dict[int, floa
     )
 
 
+def _joined(blocks: Column | str) -> Column:
+    """The text of blocks, one line each, without the gaps that dropped parts leave."""
+    text = F.array_join(F.transform(blocks, lambda b: b["text"]), "")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, " {2,}", " "), " ?\n[ \n]*", "\n"), F.lit(" \n"))
+
+
 def main_texts(pages: DataFrame, template_articles: int = TEMPLATE_ARTICLES) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages (page_id, url, html)``.
 
@@ -234,7 +263,7 @@ def main_texts(pages: DataFrame, template_articles: int = TEMPLATE_ARTICLES) ->
     return (
         pages.select("page_id", "url", page_blocks(pages["html"]).alias("blocks"))
         .join(dropped, "page_id", "left")
-        .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+        .select("page_id", "url", _joined(kept).alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
 

@@ -134,6 +134,22 @@ def _made_up_text(seed, words=120):
     return " ".join(f"w{n}" for n in np.random.default_rng(seed).integers(0, 5000, words))
 
 
+def test_class_words_alone_drop_no_article(spark):
+    wrapped = [
+        '<main class="content has-sidebar"><p>{}</main>',
+        '<article class="post comments-open"><p>{}</article>',
+        '<div class="sidebar"><article class="related"><p>{}</article></div>',
+        '<article><section id="related-work"><h2 id="search">Search</h2><p>{}</section></article>',
+    ]
+    texts = [_made_up_text(i) for i in range(24)]
+    found = _pages(spark, [(f"h{i % 4}", wrapped[i % 4].format(text)) for i, text in enumerate(texts[:16])])
+    assert all(text in page for text, page in zip(texts, found, strict=False))
+    once = _pages(spark, [("one", f'<article><h2 id="search">Search</h2><p>{texts[0]}</article>')])
+    assert once == [f"Search\n{texts[0]}"]
+    advert = '<article><p>{} <b class="ad">buy {}</b> end</p><div class="comments">said {}</div></article>'
+    assert _pages(spark, [("ads", advert.format(text, i, i)) for i, text in enumerate(texts[:5])]) == [f"{t} end" for t in texts[:5]]
+
+
 def test_only_what_a_large_share_of_a_site_repeats_is_template(spark):
     table = "<table><tr><td>shared figures</table>"
     some = [("big", f"<article><p>{_made_up_text(i)}</p>{table if i < 12 else ''}</article>") for i in range(40)]
