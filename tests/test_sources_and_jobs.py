@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexicorp.operators.corpus import latest_revisions
@@ -111,6 +112,19 @@ def test_a_new_day_is_all_that_a_later_merge_applies(spark, scratch_dir):
     assert len(os.listdir(f"{scratch_dir}/merge/parts")) == before + 1
 
 
+@pytest.mark.parametrize("most_parts", [1, 16])
+def test_late_corrected_and_removed_rows_reach_the_target(spark, scratch_dir, monkeypatch, most_parts):
+    monkeypatch.setattr(deliveries, "MOST_PARTS", most_parts)
+    articles = _made_up_articles(spark)
+    newest = articles.orderBy(F.desc("rev_id")).first()
+    late = spark.createDataFrame([newest.asDict() | {"article_id": 77, "shard": "20261001/AA/wiki_99"}], articles.schema)
+    corrected = articles.withColumn("title", F.when(F.col("shard") < "20261002", "corrected").otherwise(F.col("title")))
+    removed = articles.where(F.col("rev_id") < newest.rev_id)
+    for table in (articles, articles.union(late), corrected, removed, articles.where("shard >= '20261002'"), articles):
+        found = DeliveryMerge(spark, f"{scratch_dir}/merge").run(table)
+        assert sorted(found.collect(), key=str) == sorted(latest_revisions(table).collect(), key=str)
+
+
 def test_merge_of_many_days_joins_its_parts(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(deliveries, "MOST_PARTS", 2)
     articles = _made_up_articles(spark)
