@@ -142,24 +142,24 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     """Fingerprints of all ``documents (doc_id, text)``, and how they change when a quarter of the text does.
 
     The last quarter of a text gives way to as much of the beginning of the next
-    document.  A single document is its own next one.  Ids must be unique; other columns
-    are ignored.  Texts are shuffled once, and their first quarters once more.
+    document.  A single document is its own next one.  Ids must be unique, rows without one are
+    left out, and other columns are ignored.  Texts are shuffled once, for both joins, and their
+    first quarters once more.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), fingerprint(text).alias("lanes"))
-    changed = F.floor(F.col("n_chars") / 4).cast("int")
+    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    whole, changed = F.coalesce("text", F.lit("")), F.floor(F.col("n_chars") / 4).cast("int")
+    before = following_documents(documents).withColumnRenamed("doc_id", "before_id")
     begins = (
-        texts.withColumnRenamed("doc_id", "next_id")
-        .join(following_documents(documents), "next_id")
-        .select("doc_id", "n_chars", F.substring("text", F.lit(1), changed).alias("begin"), F.col("lanes").alias("next_lanes"))
+        texts.join(before, F.col("doc_id") == F.col("next_id"))
+        .select("before_id", "n_chars", F.substring(whole, F.lit(1), changed).alias("begin"), fingerprint(whole).alias("next_lanes"))
     )
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - changed).cast("int"))
-    edited = texts.join(begins, "doc_id").withColumn("edited", F.concat(kept, "begin"))
+    kept = F.substring(whole, F.lit(1), (F.col("n_chars") - changed).cast("int"))
+    edited = texts.join(begins, F.col("doc_id") == F.col("before_id")).withColumn("edited", F.concat(kept, "begin"))
     return edited.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        "lanes",
+        fingerprint(whole).alias("lanes"),
         fingerprint(F.col("edited")).alias("edited_lanes"),
         "next_lanes",
     )
