@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -21,7 +22,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, size, mtime) of every file under ``path``, sorted; empty if it does not exist."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
@@ -39,7 +40,7 @@ def fingerprint(spark: SparkSession, paths: list[str], params: dict | None = Non
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -49,7 +50,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     The file appears whole or not at all: it is written under another name and
     renamed, so a stop in between leaves no half-written record.
     """
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     draft = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
     out = fs.create(draft, True)
@@ -66,7 +67,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small UTF-8 text file, or None if it is absent."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -79,7 +80,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty if it does not exist)."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     names = (st.getPath().getName() for st in fs.listStatus(hpath))

@@ -7,6 +7,8 @@
   one indented JSON array.  Each file's first non-blank byte tells which;
   the two kinds are read with the matching JSON mode, and a file that is
   neither, or whose content does not parse, is reported.
+* Any other records: all files that match a path pattern, with the fields and
+  types that the records themselves have.
 """
 
 from __future__ import annotations
@@ -15,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexicorp.functions.names import distinct_names, with_distinct_fields
 from lexicorp.session import fresh_folder
-from lexicorp.sources.fingerprint import _hadoop_fs, file_listing
+from lexicorp.sources.fingerprint import hadoop_fs, file_listing
 from lexicorp.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA, SECTIONS_SCHEMA
 
 CORRUPT = "_corrupt_record"
+#: The same, and the file of a record, where the fields are unknown; no record is expected to have fields of these names.
+UNPARSED, SOURCE_FILE = "_lexicorp_unparsed", "_lexicorp_file"
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -54,7 +59,7 @@ def ingest_article_files(spark: SparkSession, root: str, table_path: str, quaran
 
 
 def _first_byte(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
     try:
         while chunk := bytes(stream.readNBytes(1 << 16)):
@@ -103,3 +108,51 @@ def ingest_section_files(spark: SparkSession, folder: str, suffix: str = ".json"
     unknown = spark.createDataFrame([(p, "not a JSON array or JSON Lines file") for p in other], "file_path string, problem string")
     bad.unionByName(unknown).write.parquet(f"{out}/report")
     return sections, spark.read.parquet(f"{out}/report")
+
+
+def ingest_records(spark: SparkSession, pattern: str, folder: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse the JSON records of every file that matches ``pattern`` into the Parquet table ``<folder>/records``.
+
+    The table has every field that any record has; a record without the field
+    has null there.  Whole numbers are ``bigint``, other numbers ``double``, and
+    text stays as written, even where it looks like a number or a time.  A field
+    that is null everywhere is a string, and so is one that holds text in some
+    records and something else in others.  Fields whose names differ only in case
+    both survive, the later one with a number added.
+
+    ``multi_line`` reads files that hold one record or one array of records over
+    several lines; otherwise a record is a line.  Returns the table and the
+    quarantine ``file_path, raw_line`` of what does not parse.  A pattern that no
+    file matches is an error.  The files are read twice, first for the types.
+    """
+    # Spark tells fields apart by case only if the session does, so a session of its own reads them.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.caseSensitive", "true")
+    parsed = (
+        reader.read.option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", UNPARSED)
+        .option("multiLine", str(multi_line).lower())
+        .option("inferTimestamp", "false")
+        .option("recursiveFileLookup", "true")  # folders named like day=1 add no field
+        .json(pattern)
+    )
+    if set(parsed.columns) <= {UNPARSED}:  # no line is a record, and Spark does not return bad lines alone
+        parsed = reader.read.text(pattern, wholetext=multi_line, recursiveFileLookup=True).where("trim(value) <> ''").toDF(UNPARSED)
+    names = distinct_names(parsed.columns)
+    fields = [n for n in names if n != UNPARSED]
+    rows = parsed.toDF(*names).select(
+        *[F.col(f"`{n}`").cast(with_distinct_fields(f.dataType)).alias(n) for n, f in zip(names, parsed.schema.fields, strict=True)],
+        F.input_file_name().alias(SOURCE_FILE),
+    )
+    if UNPARSED in names:  # both results come from one parse
+        rows.write.parquet(f"{folder}/parsed")
+        rows = spark.read.parquet(f"{folder}/parsed")
+    else:
+        rows = rows.withColumn(UNPARSED, F.lit(None).cast("string"))
+    rejects = rows.where(F.col(UNPARSED).isNotNull())
+    rejects.select(F.col(SOURCE_FILE).alias("file_path"), F.col(UNPARSED).alias("raw_line")).write.parquet(f"{folder}/quarantine")
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    if not fields:
+        return spark.createDataFrame([], T.StructType()), quarantine
+    rows.where(F.col(UNPARSED).isNull()).select(*[f"`{n}`" for n in fields]).write.parquet(f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records"), quarantine
