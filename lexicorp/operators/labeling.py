@@ -67,11 +67,6 @@ class Lexicon:
             found.setdefault((r["priority"], r["topic"]), set()).add(r["keyword"])
         return [Topic(name, priority, tuple(sorted(words))) for (priority, name), words in sorted(found.items())]
 
-    @cached_property
-    def lemmas(self) -> dict[str, str]:
-        """The whole lemma dictionary; only ``lemma_set`` needs it."""
-        return {r["form"]: r["lemma"] for r in self.lemma_forms_df.collect()}
-
     @staticmethod
     def _map_literal(d: dict[str, str]) -> Column:
         """A map literal, passed as one JSON string and folded to a constant by the optimizer."""
@@ -115,17 +110,6 @@ class Lexicon:
             F.size(scores) > 0, F.struct(best["t"].alias("label"), (-best["neg"]).cast("int").alias("score"))
         ).otherwise(F.struct(F.lit(OTHER).alias("label"), F.lit(0).alias("score")))
 
-    def lemma_set(self, words: Column) -> Column:
-        """Sorted distinct lemmas of a word array.
-
-        Words that are not listed forms pass through (``array_except``); the
-        listed forms present (``array_intersect``) are replaced by their lemma.
-        """
-        forms = self._array_literal(list(self.lemmas))
-        lemma_map = self._map_literal(self.lemmas)
-        replaced = F.transform(F.array_intersect(words, forms), lambda w: F.element_at(lemma_map, w))
-        return F.array_sort(F.array_union(F.array_except(words, forms), replaced))
-
 
 def with_labels(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
     """Add ``label`` (string) and ``score`` (int): null label and 0 for null text."""
@@ -171,6 +155,16 @@ def topic_score_rows(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col:
     return scored.select(*key_cols, F.explode("_scores").alias("s")).select(*key_cols, "s.topic", "s.priority", "s.score")
 
 
-def with_lemmas(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
-    """Add ``words`` and ``lemmas`` (sorted distinct lemmas); null text gives nulls."""
-    return df.withColumn("words", label_words(text_col)).withColumn("lemmas", lex.lemma_set(F.col("words")))
+def with_lemmas(df: DataFrame, lex: Lexicon, key_cols: list[str], text_col: str = "text") -> DataFrame:
+    """Add ``words`` and ``lemmas`` (sorted distinct lemmas); null text gives nulls.
+
+    The words are looked up by a join with the dictionary, so its size does not
+    matter to a document, and only the few words it lists come back to their rows.
+    ``key_cols`` must be unique and not null.
+    """
+    words = df.withColumn("words", label_words(text_col))
+    present = words.select(*key_cols, F.explode(F.array_distinct("words")).alias("form"))
+    listed = present.join(lex.lemma_forms_df, "form").groupBy(*key_cols).agg(F.collect_list(F.struct("form", "lemma")).alias("_listed"))
+    unlisted = F.array_except("words", F.coalesce("_listed.form", F.array().cast("array<string>")))
+    lemmas = F.array_union(unlisted, F.coalesce("_listed.lemma", F.array().cast("array<string>")))
+    return words.join(listed, key_cols, "left").withColumn("lemmas", F.array_sort(lemmas)).drop("_listed")

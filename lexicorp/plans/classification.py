@@ -208,9 +208,11 @@ def tfidf_top_terms_per_article(spark: SparkSession, data_dir: str) -> DataFrame
     return features.top_terms_per_document(_weights(_tfidf_docs(spark, data_dir)), DOC_KEY, 5)
 
 
-def fit_tfidf(train: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
+def fit_tfidf(train: DataFrame, strength: float = 1.0, tolerance: float = 1e-6) -> tuple[PipelineModel, list[str], list[str]]:
     """Fit vocabulary, idf and the L2 logistic regression on ``train`` (clean_text, label).
 
+    ``strength`` multiplies the cross-entropy against the penalty; ``tolerance`` is that of the solver.
+
     Returns (model, vocabulary terms, labels by name).  The driver holds the
     vocabulary and one coefficient per label and term.  A tie between labels
     goes to the first by name.
@@ -238,7 +240,7 @@ def fit_tfidf(train: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
         F.coalesce("v.position", F.array().cast("array<int>")).alias("positions"),
         F.coalesce("v.weight", F.array().cast("array<double>")).alias("weights"),
     ).write.parquet(path)
-    coefficients = fit_softmax(spark.read.parquet(path), len(labels), len(known))
+    coefficients = fit_softmax(spark.read.parquet(path), len(labels), len(known), tolerance, strength)
     terms = [r["term"] for r in known]
     return models.tfidf_model(terms, [float(r["idf"]) for r in known], labels, coefficients), terms, labels
 

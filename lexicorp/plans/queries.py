@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicorp.functions.text import label_words
-from lexicorp.operators import association, corpus, labeling, selection, stats
+from lexicorp.operators import association, corpus, labeling, selection, stats, suggestions
 from lexicorp.operators.labeling import Lexicon
 from lexicorp.operators.ranking import top_k
+from lexicorp.session import fresh_folder
 from lexicorp.sources import tables
 from lexicorp.sources.tables import DOC_KEY
 
@@ -73,7 +74,7 @@ def article_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label words and their sorted distinct noun lemmas per distinct revision."""
     docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["rev_id", "extracted_at", "text"]))
-    out = labeling.with_lemmas(docs, load_lexicon(spark, data_dir))
+    out = labeling.with_lemmas(docs, load_lexicon(spark, data_dir), DOC_KEY)
     return out.select("rev_id", "extracted_at", "words", "lemmas")
 
 
@@ -137,6 +138,17 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lexicon_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words typical of a topic's current pages that the lexicon lacks, and how many unlabelled pages each would reach."""
+    lex = load_lexicon(spark, data_dir)
+    latest = corpus.latest_revisions(tables.read_table(spark, data_dir, "articles")).where("text is not null")
+    labelled = labeling.with_labels(latest.select("article_id", "text"), lex)
+    pages = labeling.with_lemmas(labelled, lex, ["article_id"]).select("article_id", "label", "lemmas")
+    stored = fresh_folder(spark, "page_lemmas")
+    pages.write.parquet(stored)
+    return suggestions.keyword_candidates(spark.read.parquet(stored), lex.keywords_df, [t.name for t in lex.topics])
+
+
 def revision_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose label differs between their earliest and latest revision."""
     rows = labeling.with_labels(

@@ -55,7 +55,7 @@ def test_large_dictionary_labels_batches_and_streams_alike(spark, scratch_dir):
 
 
 def test_lemma_sets(spark):
-    found = {r.doc_id: r.lemmas for r in labeling.with_lemmas(_docs(spark), _lexicon(spark)).collect()}
+    found = {r.doc_id: r.lemmas for r in labeling.with_lemmas(_docs(spark), _lexicon(spark), ["doc_id"]).collect()}
     assert found[1] == ["a", "goal", "score", "team"]
     assert found[4] == ["law", "team"]
     assert found[8] == ["goal2", "team_a", "winning"]
