@@ -29,8 +29,9 @@ PER_LABEL_TERMS = 125
 # ---- documents -----------------------------------------------------------------------------------
 
 def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct revisions with clean_text, tokens, label, bucket and split."""
-    docs = corpus.distinct_revisions(tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"]))
+    """Distinct revisions with clean_text, tokens, label, bucket and split, and how many ``copies`` of each there are."""
+    rows = tables.articles(spark, data_dir, ["article_id"] + DOC_KEY + ["text"])
+    docs = rows.groupBy(*DOC_KEY).agg(F.first("article_id").alias("article_id"), F.first("text").alias("text"), F.count("*").alias("copies"))
     docs = labeling.with_labels(docs, load_lexicon(spark, data_dir))
     return splits.train_test_split(stats.with_tokens(docs).drop("text"))
 
@@ -42,10 +43,14 @@ def labelled_split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def class_labels(spark: SparkSession, data_dir: str) -> list[str]:
+def with_copies(docs: DataFrame) -> DataFrame:
+    """Every document as often as the corpus has it."""
+    return docs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+
+
+def class_labels(docs: DataFrame) -> list[str]:
     """Labels in class-index order, counted over all rows before any split."""
-    rows = labeling.with_labels(tables.articles(spark, data_dir, DOC_KEY + ["text"]), load_lexicon(spark, data_dir))
-    return models.ordered_labels(models.label_index_table(rows))
+    return models.ordered_labels(models.label_index_table(with_copies(docs.select("label", "copies"))))
 
 
 # ---- splits --------------------------------------------------------------------------------------
@@ -70,13 +75,14 @@ def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- presence classifiers ------------------------------------------------------------------------
 
-def _with_ngrams(docs: DataFrame, n: int) -> DataFrame:
+def with_ngrams(docs: DataFrame, n: int) -> DataFrame:
+    """The documents of at least n tokens, with their n-grams as ``grams``."""
     return docs.where(F.size("tokens") >= n).withColumn("grams", ngrams("tokens", n))
 
 
-def selected_terms(train_docs: DataFrame, n: int, per_label: bool = False) -> list[str]:
-    """Distinct PMI-selected terms of the train side, in order of their best rank (at most k)."""
-    pmi = association.ngram_pmi(association.ngram_label_counts(train_docs, [n]))
+def selected_terms(docs: DataFrame, n: int, per_label: bool = False) -> list[str]:
+    """Distinct PMI-selected terms of the documents, copies counted, in order of their best rank (at most k)."""
+    pmi = association.ngram_pmi(association.ngram_label_counts(with_copies(docs.select("label", "tokens", "copies")), [n]))
     if per_label:
         top = selection.per_label_top_terms(pmi, PER_LABEL_TERMS, 1)
         best = top.groupBy("term").agg(F.min(F.struct(F.round("score", 6).alias("s"), "rank", "label")).alias("b"))
@@ -87,15 +93,26 @@ def selected_terms(train_docs: DataFrame, n: int, per_label: bool = False) -> li
     return [r["term"] for r in rows]
 
 
-def fit_presence(spark: SparkSession, data_dir: str, n: int = 1, per_label: bool = False, docs: DataFrame | None = None):
-    """Fit the presence-flag classifier for n; returns (model, documents with grams, labels)."""
+def fit_flags(train: DataFrame, terms: list[str], labels: list[str]) -> PipelineModel:
+    """The classifier on 0/1 presence of ``terms`` among ``grams``."""
+    return models.presence_pipeline(terms, labels, tokens_col="grams").fit(models.index_labels(train, labels))
+
+
+def fit_presence(spark: SparkSession, data_dir: str, n: int = 1, per_label: bool = False, docs: DataFrame | None = None,
+                 select_on: str = "train"):
+    """Fit the presence-flag classifier for n; returns (model, documents with grams, labels).
+
+    Terms are selected on the train side.  With ``select_on="all"`` they are selected on all documents before the
+    split, which lets the test side influence them.
+    """
+    if select_on not in ("train", "all"):
+        raise ValueError(f"select_on must be 'train' or 'all', got {select_on!r}")
     docs = docs if docs is not None else labelled_split_documents(spark, data_dir)
-    grams = _with_ngrams(docs, n)
+    grams = with_ngrams(docs, n)
     train = grams.where(F.col("split") == "train")
-    terms = selected_terms(train, n, per_label)
-    labels = class_labels(spark, data_dir)
-    model = models.presence_pipeline(terms, labels, tokens_col="grams").fit(models.index_labels(train, labels))
-    return model, grams, labels
+    terms = selected_terms(train if select_on == "train" else grams, n, per_label)
+    labels = class_labels(docs)
+    return fit_flags(train, terms, labels), grams, labels
 
 
 def unigram_model_path(spark: SparkSession, data_dir: str) -> str:
@@ -114,7 +131,7 @@ def unigram_model_path(spark: SparkSession, data_dir: str) -> str:
 def presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the saved unigram presence model."""
     model = PipelineModel.load(unigram_model_path(spark, data_dir))
-    test = _with_ngrams(split_documents(spark, data_dir).where(F.col("split") == "test"), 1)
+    test = with_ngrams(split_documents(spark, data_dir).where(F.col("split") == "test"), 1)
     return model.transform(test).select(*DOC_KEY, "label", "predicted")
 
 
@@ -122,7 +139,7 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the saved unigram presence model for every document."""
     model = PipelineModel.load(unigram_model_path(spark, data_dir))
     docs = stats.with_tokens(corpus.distinct_revisions(tables.articles(spark, data_dir, DOC_KEY + ["text"])))
-    return model.transform(_with_ngrams(docs, 1)).select(*DOC_KEY, "predicted")
+    return model.transform(with_ngrams(docs, 1)).select(*DOC_KEY, "predicted")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
