@@ -1,19 +1,18 @@
 """Language identification by cross-parsing: how few phrases of known text does a document need?
 
-For each language a suffix automaton holds the commonest words of a bounded
-sample of labelled documents.  A document is cut into the longest phrases that
-occur there.  Text of the same language is covered by few long phrases, foreign
-text by many short ones; the language with the fewest phrases a character wins.
+For each language a suffix automaton holds running text of labelled documents.
+A document is cut into the longest phrases that occur there.  Text of the same
+language is covered by few long phrases, foreign text by many short ones; the
+language with the fewest phrases wins.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,27 +20,34 @@ from lexicorp.llm.holdout import id_remainder
 from lexicorp.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Labelled documents of each language that are sampled, and characters of their words that an automaton holds.
+#: Labelled documents of each language that are sampled, and characters of their running text that an automaton holds.
 SAMPLE_DOCUMENTS = 300
 REFERENCE_CHARS = 40_000
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters that are parsed in one go; a phrase ends with its piece.
+PIECE_CHARS = 512
+#: Characters of text that are parsed side by side; a longer text is taken alone.
+BLOCK_CHARS = 2_000_000
+NO_LETTERS = regex.compile(r"\P{L}+")
+
+
+def running_text(text: str | None) -> str:
+    """The words of a text, runs of letters of any script, in lower case with one space between and around them; empty without letters."""
+    words = NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    return f" {words} " if words else ""
 
 
 def reference_text(texts: list[str], limit: int = REFERENCE_CHARS) -> str:
-    """The commonest words of the texts, each once, up to ``limit`` characters; ties in code point order."""
-    counts = Counter(w for t in texts for w in WORD.findall(t.lower()))
-    words, size = [], 0
-    for word, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])):
-        size += len(word) + 1
-        if size > limit:
-            break
-        words.append(word)
-    return f" {' '.join(words)} "
+    """Running text of whole documents, the shortest first; the one that passes ``limit`` characters is cut there."""
+    running = sorted(filter(None, map(running_text, texts)), key=lambda t: (len(t), t))
+    return "".join(running)[:limit]
 
 
 @lru_cache(maxsize=64)
 def suffix_automaton(reference: str, alphabet: str) -> np.ndarray:
-    """Transitions ``[state, letter]`` of the automaton of all substrings; state 0 is the start, -1 stands for none."""
+    """Transitions ``[state, letter]`` of the automaton of all substrings; state 0 is the start, -1 stands for none.
+
+    The last letter is any other character, and nothing follows the last state, which stands for such a character.
+    """
     letters = {c: i for i, c in enumerate(alphabet)}
     arcs: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -68,56 +74,59 @@ def suffix_automaton(reference: str, alphabet: str) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(arcs), len(alphabet) + 1), -1, np.int32)
+    table = np.full((len(arcs) + 1, len(alphabet) + 1), -1, np.int32)
     for state, own in enumerate(arcs):
         table[state, list(own)] = list(own.values())
     return table
 
 
-def phrase_counts(words: list[str], references: list[str]) -> np.ndarray:
-    """Phrases ``[word, language]`` that each word, with the spaces around it, needs in each language."""
+def phrase_counts(pieces: list[str], references: list[str]) -> np.ndarray:
+    """Phrases ``[piece, language]`` that each piece of text needs in each language.  All pieces are parsed side by side."""
     alphabet = "".join(sorted(set("".join(references)) | {" "}))
-    counts = np.ones((len(words), len(references)), np.int64)
-    sizes = np.array([len(w) for w in words]) + 2
+    counts = np.ones((len(pieces), len(references)), np.int64)
+    sizes = np.array([len(p) for p in pieces])
     order = np.argsort(-sizes, kind="stable")
-    starts = np.cumsum(sizes) - sizes
-    joined = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le"), np.uint32)
     known = np.array([ord(c) for c in alphabet])
+    joined = np.frombuffer("".join(pieces[k] for k in order).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.minimum(np.searchsorted(known, joined), len(known) - 1)
     codes = np.where(known[codes] == joined, codes, len(known))
+    ordered = sizes[order]
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(ordered) - ordered, ordered)
+    letters = np.full((int(sizes.max(initial=0)), len(pieces)), len(known))
+    letters[place, np.repeat(np.arange(len(pieces)), ordered)] = codes
+    live = np.searchsorted(-ordered, -np.arange(len(letters)), "left")  # pieces longer than each step
     for k, reference in enumerate(references):
         table = suffix_automaton(reference, alphabet)
-        state = np.zeros(len(words), np.int32)
-        for step in range(int(sizes.max(initial=0))):
-            live = order[: np.searchsorted(-sizes[order], -step, "left")]  # words longer than the step
-            letter = codes[starts[live] + step]
-            after = table[state[live], letter]
+        flat, width = table.ravel(), table.shape[1]
+        anew = np.where(table[0] < 0, len(table) - 1, table[0])
+        state, found = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        for step, count in enumerate(live):
+            letter = letters[step, :count]
+            after = flat[state[:count] * width + letter]
             broken = after < 0
-            counts[live[broken], k] += 1
-            after[broken] = np.maximum(table[0, letter[broken]], 0)
-            state[live] = after
+            found[:count] += broken
+            state[:count] = np.where(broken, anew[letter], after)
+        counts[order, k] = found
     return counts
 
 
 def identify(texts: list[str | None], references: dict[str, str]) -> list[tuple[str, float]]:
     """Language and margin of each text: 1 minus the winner's phrases over the runner-up's.
 
-    A text that is null or has no letters is ``und`` with margin 0, as is any
-    text if no language is known.  Of languages with equally few phrases the
+    Whole texts are parsed, whatever their length.  A text that is null or has no letters is ``und`` with
+    margin 0, as is any text if no language is known.  Of languages with equally few phrases the
     first in code point order wins.
     """
-    names = sorted(references)
-    words = [WORD.findall(t.lower()) if t else [] for t in texts]
-    if not names or not any(words):
+    names, running = sorted(references), [running_text(t) for t in texts]
+    owner = np.repeat(np.arange(len(texts)), [-(-len(t) // PIECE_CHARS) for t in running])
+    if not names or not len(owner):
         return [(UNKNOWN, 0.0)] * len(texts)
-    codes, distinct = pd.factorize(np.array([w for own in words for w in own], dtype=object))
-    phrases = phrase_counts(list(distinct), [references[n] for n in names])
-    owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-    totals = np.stack([np.bincount(owner, phrases[codes, k], len(texts)) for k in range(len(names))], axis=1)
-    best = totals.argmin(axis=1)
-    least = np.sort(totals, axis=1)
+    pieces = [t[at : at + PIECE_CHARS] for t in running for at in range(0, len(t), PIECE_CHARS)]
+    phrases = phrase_counts(pieces, [references[n] for n in names])
+    totals = np.stack([np.bincount(owner, phrases[:, k], len(texts)) for k in range(len(names))], axis=1)
+    best, least = totals.argmin(axis=1), np.sort(totals, axis=1)
     margin = 1 - least[:, 0] / np.maximum(least[:, 1], 1) if len(names) > 1 else np.ones(len(texts))
-    return [(names[b], float(m)) if own else (UNKNOWN, 0.0) for b, m, own in zip(best, margin, words, strict=True)]
+    return [(names[b], float(m)) if own else (UNKNOWN, 0.0) for b, m, own in zip(best, margin, running, strict=True)]
 
 
 def learn_references(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, str]:
@@ -140,9 +149,14 @@ def predicted_language(text: Column, references: dict[str, str]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for first in range(0, len(texts), 1000):
-            rows += identify(list(texts.iloc[first : first + 1000]), references)
+        rows, block, size = [], [], 0
+        for text in texts:
+            if block and size + len(text or "") > BLOCK_CHARS:
+                rows += identify(block, references)
+                block, size = [], 0
+            block.append(text)
+            size += len(text or "")
+        rows += identify(block, references)
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return predict(text)

@@ -14,10 +14,10 @@ them lies in a document with a smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +36,9 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """A 32-bit checksum of each word."""
+    """A 64-bit hash of each word."""
     words = word_list(text)
-    return np.fromiter(map(crc32, words), np.uint32, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def repeated_windows(codes: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -
     codes, sizes = np.insert(codes, np.cumsum(sizes), 0), sizes + 1
     ends = np.repeat(np.cumsum(sizes), sizes)
     at, owner = np.arange(len(codes)), np.repeat(owners, sizes)
-    hashes = run_hashes(np.append(codes, np.zeros(STEP - 1, np.uint32)), STEP)
+    hashes = run_hashes(np.append(codes, np.zeros(STEP - 1, np.uint64)), STEP)
     whole = at + STEP < ends
     distinct, symbol = np.unique(hashes, return_inverse=True)
     symbol = np.where(whole, symbol + 1, 0)
@@ -192,8 +192,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["seed"]):
-            codes = np.frombuffer(b"".join(rows["part"]), np.uint32)
-            sizes, owners = rows["part"].map(len).to_numpy() // 4, rows["doc_id"].to_numpy()
+            codes = np.frombuffer(b"".join(rows["part"]), np.uint64)
+            sizes, owners = rows["part"].map(len).to_numpy() // 8, rows["doc_id"].to_numpy()
             yield _spans(repeated_windows(codes, sizes, owners), sizes, owners, rows["first"].to_numpy())
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -121,6 +121,13 @@ def test_shared_passages(spark, texts, monkeypatch, crowded):
     assert {r["doc_id"]: (r["n_words"], r["kept"]) for r in found} == expected
 
 
+def test_passages_that_differ_in_words_of_one_checksum(spark):
+    words = [f"w{i}" for i in range(100)]  # "plumless" and "buckeroo" have the same CRC-32
+    rows = [(k, " ".join([*words[:50], word, *words[51:]]), None) for k, word in enumerate(("plumless", "buckeroo"))]
+    found = shared_passages.without_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string, x string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {0: 0, 1: 50}
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 16))

@@ -37,8 +37,8 @@ def test_character_map_equals_the_library():
 
 def test_languages():
     known = {"aa": language_id.reference_text(["the cat sat on the mat"]), "bb": language_id.reference_text(["der hund und die katze"])}
-    found = language_id.identify(["The cat, the mat!", "die Katze und", None, "123 !?", ""], known)
-    assert [lang for lang, _ in found] == ["aa", "bb", "und", "und", "und"]
+    found = language_id.identify(["The cat, the mat!", "die Katze und", None, "123 !?", "", "½", "²", "Ⅷ", "³ 12", "cat²"], known)
+    assert [lang for lang, _ in found] == ["aa", "bb", *["und"] * 7, "aa"]
     assert all(0 <= score <= 1 for _, score in found)
     assert language_id.identify(["text"], {}) == [("und", 0.0)]
 
@@ -53,8 +53,15 @@ def test_phrases_are_the_longest_matches():
                 count, at = count + 1, end - 1
         return count
 
-    words = ["banana", "nab", "bandana", "dab"]
-    assert language_id.phrase_counts(words, [reference])[:, 0].tolist() == [parse(f" {w} ") for w in words]
+    pieces = [" banana band ", " nab", " bandana banana", " dab é ", "x"]
+    assert language_id.phrase_counts(pieces, [reference])[:, 0].tolist() == [parse(p) for p in pieces]
+
+
+def test_long_texts_are_parsed_whole():
+    known = {"aa": language_id.reference_text(["the cat sat on the mat"]), "bb": language_id.reference_text(["der hund und die katze"])}
+    text = "the cat " * 100 + "die katze " * 20_000
+    assert language_id.identify([text, "the cat"], known)[0][0] == "bb"
+    assert len(language_id.reference_text(["word " * 50_000])) == language_id.REFERENCE_CHARS
 
 
 def test_quality_counts(spark):
@@ -159,3 +166,18 @@ def test_only_what_a_large_share_of_a_site_repeats_is_template(spark):
     assert all("shared figures" in page for page in _pages(spark, copies))
     small = [("small", f"<div>{_made_up_text(i)}</div><p>All rights reserved</p><ul><li>Home</ul>") for i in range(4)]
     assert _pages(spark, small) == [_made_up_text(i) for i in range(4)]
+
+
+def test_what_an_element_holds_decides_about_forms_headers_and_teasers(spark):
+    text, more = _made_up_text(1), _made_up_text(2)
+    pages = [
+        ("a", f'<form action="x"><div>menu</div><main><article><p>{text}</p></article></main></form>', text),
+        ("b", f"<form><p>{text}</p><p>{more}</p><input></form>", f"{text}\n{more}"),
+        ("c", f"<article><p>{text}</p><form><p>Write to us</p><label>Name</label></form></article>", text),
+        ("d", f"<article><header><h1>Title</h1><p>{more}</p><nav>Home</nav></header><p>{text}</p></article>", f"Title\n{more}\n{text}"),
+        ("e", f"<article><p>Read this too</p></article><p>{text}</p><p>{more}</p>", f"Read this too\n{text}\n{more}"),
+        ("f", f'<article><div class="ad">Buy now</div><p>{text}</p><section class="comments"><p>I agree</p></section></article>', text),
+        ("g", f'<article><div class="comments"><p>{text}</p></div><p>end</p></article>', f"{text}\nend"),
+        ("h", "<form><label>Name</label></form>", ""),
+    ]
+    assert _pages(spark, [(host, body) for host, body, _ in pages]) == [expected for *_, expected in pages]
