@@ -168,27 +168,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .where("least < most")
         .select("seed", (F.col("n") > CROWDED).alias("crowded"))
     )
-    wanted = segments.join(shared, "seed").groupBy("doc_id").agg(
-        F.collect_list(F.struct("seed", "first", "count", "crowded")).alias("segments")
-    )
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["segments"], strict=True):
-                codes = word_codes(text)
-                hashes = run_hashes(codes, WINDOW) if any(s["crowded"] for s in own) else codes
-                for s in own:
-                    first, count = s["first"], s["count"]
-                    part = hashes[first : first + count] if s["crowded"] else codes[first : first + count + WINDOW - 1]
-                    rows.append((s["seed"], s["crowded"], doc_id, first, part.tobytes()))
-            yield pd.DataFrame(rows, columns=["seed", "crowded", "doc_id", "first", "part"])
-
-    sent_to = f"{fresh_folder(spark, 'passages')}/parts"
-    docs.join(wanted, "doc_id").mapInPandas(
-        send, "seed bigint, crowded boolean, doc_id bigint, first int, part binary"
-    ).write.partitionBy("crowded").parquet(sent_to)
-    sent = spark.read.schema("seed bigint, doc_id bigint, first int, part binary, crowded boolean").parquet(sent_to)
+    def parts(crowded: bool) -> DataFrame:
+        """The words of the segments that the index gets, or the hashes of the windows that go without it."""
+        wanted = segments.join(shared.where(F.col("crowded") == crowded), "seed")
+        wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "first", "count")).alias("segments"))
+
+        def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = []
+                for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["segments"], strict=True):
+                    codes = word_codes(text)
+                    sent, more = (run_hashes(codes, WINDOW), 0) if crowded else (codes, WINDOW - 1)
+                    rows += [(s["seed"], doc_id, s["first"], sent[s["first"] : s["first"] + s["count"] + more].tobytes()) for s in own]
+                yield pd.DataFrame(rows, columns=["seed", "doc_id", "first", "part"])
+
+        return docs.join(wanted, "doc_id").mapInPandas(send, "seed bigint, doc_id bigint, first int, part binary")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["seed"]):
@@ -203,8 +198,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": doc_id, "low": first + np.arange(len(own)), "window": own})
 
     spans = "doc_id bigint, low bigint, high bigint"
-    indexed = sent.where("not crowded").repartition("seed").sortWithinPartitions("seed").mapInPandas(search, spans)
-    crowded = sent.where("crowded").mapInPandas(windows, "doc_id bigint, low bigint, window bigint")
+    indexed = parts(crowded=False).repartition("seed").sortWithinPartitions("seed").mapInPandas(search, spans)
+    crowded = parts(crowded=True).mapInPandas(windows, "doc_id bigint, low bigint, window bigint")
     holders = crowded.groupBy("window").agg(F.min("doc_id").alias("holder"))
     hashed = crowded.join(holders, "window").where("doc_id > holder").select("doc_id", "low", F.col("low") + WINDOW)
     return indexed.union(hashed)
@@ -219,8 +214,10 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     document.
     """
     docs = docs.select("doc_id", "text")
+    # The joins with the texts, here and for the index, read the same columns and rows, so Spark shuffles the texts once.
+    known, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
     spans = (
-        repeated_spans(docs.where("text is not null"))
+        repeated_spans(known)
         .groupBy(F.col("doc_id").alias("of"))
         .agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     )
@@ -241,8 +238,9 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
     return (
-        docs.join(spans, F.col("doc_id") == F.col("of"), "left")
+        known.join(spans, F.col("doc_id") == F.col("of"), "left")
         .drop("of")
+        .unionByName(nameless, allowMissingColumns=True)
         .mapInPandas(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
     )
 
