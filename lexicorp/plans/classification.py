@@ -115,14 +115,14 @@ def fit_presence(spark: SparkSession, data_dir: str, n: int = 1, per_label: bool
     return fit_flags(train, terms, labels), grams, labels
 
 
-def unigram_model_path(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the unigram presence model, which is fitted only if the input has changed since the last time."""
-    store = ReusableOutputs(spark, f"{work_root(spark)}/presence_models")
+def presence_model_path(spark: SparkSession, data_dir: str, n: int = 1, docs: DataFrame | None = None) -> str:
+    """The folder of the presence model for n, which is fitted only if the input has changed since the last time."""
+    store = ReusableOutputs(spark, f"{work_root(spark)}/presence_models/n={n}")
     params = {"data_dir": data_dir, "terms": TOP_TERMS}
     inputs = fingerprint(spark, [tables.table_path(data_dir, t) for t in ("articles", "topic_keywords", "lemma_forms")], params)
     known = store.match(inputs)
     if not known:
-        model, _, _ = fit_presence(spark, data_dir, 1)
+        model, _, _ = fit_presence(spark, data_dir, n, docs=docs)
         path = models.save_model(model, f"{store.new_version()}/model", overwrite=False)
         known = store.publish(inputs, params, {"model": path})
     return known["outputs"]["model"]
@@ -130,14 +130,14 @@ def unigram_model_path(spark: SparkSession, data_dir: str) -> str:
 
 def presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the saved unigram presence model."""
-    model = PipelineModel.load(unigram_model_path(spark, data_dir))
+    model = PipelineModel.load(presence_model_path(spark, data_dir))
     test = with_ngrams(split_documents(spark, data_dir).where(F.col("split") == "test"), 1)
     return model.transform(test).select(*DOC_KEY, "label", "predicted")
 
 
 def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the saved unigram presence model for every document."""
-    model = PipelineModel.load(unigram_model_path(spark, data_dir))
+    model = PipelineModel.load(presence_model_path(spark, data_dir))
     docs = stats.with_tokens(corpus.distinct_revisions(tables.articles(spark, data_dir, DOC_KEY + ["text"])))
     return model.transform(with_ngrams(docs, 1)).select(*DOC_KEY, "predicted")
 
@@ -147,11 +147,17 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.confusion_matrix(presence_classifier(spark, data_dir))
 
 
-def presence_accuracy(spark: SparkSession, data_dir: str, n: int, method: str, per_label: bool = False,
-                      docs: DataFrame | None = None, model_path: str | None = None) -> DataFrame:
+def saved_presence_accuracy(spark: SparkSession, data_dir: str, n: int, method: str, docs: DataFrame) -> DataFrame:
+    """(method, test_documents, accuracy) of the saved presence model for n, fitted only where there is none for this input."""
+    model = PipelineModel.load(presence_model_path(spark, data_dir, n, docs))
+    found = models.accuracy(model.transform(with_ngrams(docs, n).where(F.col("split") == "test")))
+    return found.select(F.lit(method).alias("method"), "test_documents", "accuracy")
+
+
+def presence_accuracy(spark: SparkSession, data_dir: str, n: int, method: str, per_label: bool = False) -> DataFrame:
     """(method, test_documents, accuracy) of one presence classifier."""
-    model, grams, _ = fit_presence(spark, data_dir, n, per_label, docs)
-    models.save_model(model, model_path or fresh_folder(spark, f"models/{method}"), overwrite=False)
+    model, grams, _ = fit_presence(spark, data_dir, n, per_label)
+    models.save_model(model, fresh_folder(spark, f"models/{method}"), overwrite=False)
     preds = model.transform(grams.where(F.col("split") == "test"))
     return models.accuracy(preds).select(F.lit(method).alias("method"), "test_documents", "accuracy")
 

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lexicorp.operators import models
-from lexicorp.plans import classification
+from lexicorp.plans import classification, jobs
 
 
 def test_presence_model_reload_and_floor(spark, small_dir, scratch_dir):
@@ -29,3 +29,10 @@ def test_confusion_matrix_laws(spark):
     assert abs(got[("a", "b")].precision - 0.5) < 1e-12
     assert got[("c", "a")].precision == 0.0 and got[("c", "a")].f1 == 0.0
     assert got[("b", "b")].precision == 2 / 3 and got[("b", "b")].recall == 1.0
+
+
+def test_a_second_run_fits_no_model(spark, small_dir, monkeypatch):
+    first = jobs.ngram_classification_job(spark, small_dir).collect()
+    monkeypatch.setattr(classification, "fit_presence", lambda *args, **kwargs: 1 / 0)
+    assert jobs.ngram_classification_job(spark, small_dir).collect() == first
+    assert [r.method for r in first] == ["unigram", "bigram"]
