@@ -20,6 +20,8 @@ from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexicorp.session import ensure_checkpoint_dir
+
 
 def label_index_table(labelled_rows: DataFrame) -> DataFrame:
     """(label, documents, label_index): 0 for the most documents, ties by label.
@@ -123,7 +125,9 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """(label, predicted, documents, precision, recall, f1) with per-class metrics of ``label``."""
-    pairs = predictions.groupBy("label", "predicted").agg(F.count("*").alias("documents"))
+    ensure_checkpoint_dir(predictions.sparkSession)
+    # The pairs are few and feed four sums; without the checkpoint each sum would predict all documents again.
+    pairs = predictions.groupBy("label", "predicted").agg(F.count("*").alias("documents")).checkpoint()
     correct = pairs.where(F.col("label") == F.col("predicted")).select(F.col("label").alias("_c"), F.col("documents").alias("_tp"))
     actual = pairs.groupBy("label").agg(F.sum("documents").alias("_actual"))
     guessed = pairs.groupBy("predicted").agg(F.sum("documents").alias("_guessed")).withColumnRenamed("predicted", "_g")

@@ -76,8 +76,11 @@ def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- presence classifiers ------------------------------------------------------------------------
 
 def with_ngrams(docs: DataFrame, n: int) -> DataFrame:
-    """The documents of at least n tokens, with their n-grams as ``grams``."""
-    return docs.where(F.size("tokens") >= n).withColumn("grams", ngrams("tokens", n))
+    """The documents of at least n tokens, with their n-grams as ``grams``.
+
+    ``grams`` is never null: a later filter on a model's output may run the model before null texts are gone.
+    """
+    return docs.where(F.size("tokens") >= n).withColumn("grams", F.coalesce(ngrams("tokens", n), F.array().cast("array<string>")))
 
 
 def selected_terms(docs: DataFrame, n: int, per_label: bool = False) -> list[str]:

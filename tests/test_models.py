@@ -1,9 +1,10 @@
 """Classifiers on the small corpus: floor accuracy, reload parity, confusion-matrix laws."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
-from lexicorp.operators import models
+from lexicorp.operators import models, stats
 from lexicorp.plans import classification, jobs
 
 
@@ -36,3 +37,12 @@ def test_a_second_run_fits_no_model(spark, small_dir, monkeypatch):
     monkeypatch.setattr(classification, "fit_presence", lambda *args, **kwargs: 1 / 0)
     assert jobs.ngram_classification_job(spark, small_dir).collect() == first
     assert [r.method for r in first] == ["unigram", "bigram"]
+
+
+def test_models_never_see_a_null_text(spark):
+    # Made-up documents, every third without a text.
+    texts = spark.createDataFrame([(k, None if k % 3 == 0 else "red rose") for k in range(60)], "rev_id long, text string")
+    docs = classification.with_ngrams(stats.with_tokens(texts), 1)
+    assert not docs.schema["grams"].nullable
+    flags = CountVectorizerModel.from_vocabulary(["red"], inputCol="grams", outputCol="features").transform(docs)
+    assert flags.where("features is not null").count() == 40
