@@ -13,6 +13,7 @@ from lexicorp.sources import json_dumps
 from lexicorp.sources.reuse import ReusableOutputs
 from lexicorp.sources.tables import ARTICLES_SCHEMA
 from lexicorp.sources.term_lists import read_term_list, write_term_list
+from lexicorp.streaming import jobs as streams
 from lexicorp.streaming import sinks
 
 
@@ -142,3 +143,22 @@ def test_snapshots_keep_the_newest_row_of_each_key(spark, scratch_dir, monkeypat
     log.write_batch(spark.createDataFrame([("a", 99)], schema), 1, ["term"])  # a replay changes nothing
     rows = {(r.term, r["count"], r.batch_id) for r in log.read_rows(schema).collect()}
     assert rows == {("a", 3, 1), (None, 1, 0), ("b", 1, 1), ("b", 2, 2)}
+
+
+def test_upserts_write_each_row_once_and_never_roll_back(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 2)
+    articles = _made_up_articles(spark)
+    parts = [articles.where(F.col("rev_id") % 6 == k) for k in range(6)]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/source/part={k}")
+    found = streams.latest_revisions_upsert(spark, f"{scratch_dir}/source/*", f"{scratch_dir}/out", f"{scratch_dir}/progress", max_files=1)
+    assert sorted(found.collect(), key=str) == sorted(latest_revisions(articles).collect(), key=str)
+    outputs = [r["outputs"] for r in sinks.BatchCommitLog(spark, f"{scratch_dir}/out").newest_first()]
+    assert len(outputs) == 6 and ["snapshot" in o for o in reversed(outputs)] == [False, True, False, True, False, False]
+    assert sum(spark.read.parquet(o["rows"]).count() for o in outputs) <= articles.count()
+
+
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    _made_up_articles(spark).repartition(30).write.parquet(f"{scratch_dir}/source")
+    streams.word_counts(spark, f"{scratch_dir}/source", f"{scratch_dir}/out", f"{scratch_dir}/progress")
+    assert len(list(sinks.BatchCommitLog(spark, f"{scratch_dir}/out").newest_first())) == 1
