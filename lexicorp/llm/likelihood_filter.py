@@ -1,6 +1,6 @@
 """Quality rules on text statistics, and a likelihood ratio of hashed n-grams between trusted texts and the whole corpus.
 
-Words are hashed into a fixed number of bins.  Their shares in
+Words and pairs of neighbouring words are hashed into a fixed number of bins.  Their shares in
 the trusted texts and in all texts make two multinomials.  A text scores the
 mean log ratio of its n-grams under the two, so length does not matter, and is
 kept if the score reaches a fixed threshold.  Everything is a column expression
@@ -21,8 +21,8 @@ MAX_REPEATED_PERCENT = 50
 BINS = 1 << 18
 #: Pseudo-count of each bin in both multinomials.
 SMOOTHING = 1.0
-#: Lowest mean log ratio of a kept text.
-MIN_SCORE = -0.5
+#: Lowest mean log ratio of a kept text, over words and pairs together.
+MIN_SCORE = -0.25
 
 
 def _let(value: Column, body) -> Column:
@@ -77,8 +77,9 @@ def text_statistics(text: Column, hashes: Column) -> dict[str, Column]:
 
 
 def ngram_bins(hashes: Column) -> Column:
-    """The bin of each word: n-grams of one word, which already tell noise from text and cost half of pairs."""
-    return F.transform(hashes, lambda h: h.bitwiseAND(F.lit(BINS - 1)))
+    """The bins of a text's n-grams: every word, then every pair of neighbouring words."""
+    pairs = F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+    return F.transform(F.concat(hashes, pairs), lambda h: h.bitwiseAND(F.lit(BINS - 1)))
 
 
 def log_ratios(bins: DataFrame) -> DataFrame:

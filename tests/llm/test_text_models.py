@@ -181,3 +181,11 @@ def test_what_an_element_holds_decides_about_forms_headers_and_teasers(spark):
         ("h", "<form><label>Name</label></form>", ""),
     ]
     assert _pages(spark, [(host, body) for host, body, _ in pages]) == [expected for *_, expected in pages]
+
+
+def test_ngram_bins_hold_words_and_pairs(spark):
+    # Made-up word hashes: the same words in another order have the same bins for words, but not for pairs.
+    rows = spark.createDataFrame([([1, 2, 3],), ([3, 2, 1],), ([7],), ([],)], "h array<long>")
+    forward, backward, single, none = (r[0] for r in rows.select(likelihood_filter.ngram_bins(rows["h"])).collect())
+    assert forward[:3] == [1, 2, 3] and len(forward) == 5 and not set(forward[3:]) & set(backward[3:])
+    assert single == [7] and none == []
