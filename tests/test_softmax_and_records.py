@@ -9,7 +9,7 @@ from lexicorp.operators.association import term_mutual_information
 from lexicorp.operators.labeling import Lexicon, confidence_histogram, with_labels
 from lexicorp.operators.models import label_index_table
 from lexicorp.operators.ranking import top_k_per_group
-from lexicorp.operators.softmax import fit_softmax
+from lexicorp.operators.softmax import _descend, fit_softmax
 from lexicorp.operators.stats import with_tokens
 from lexicorp.sources.fingerprint import list_names, read_text, write_text
 from lexicorp.sources.json_dumps import ingest_section_files
@@ -32,6 +32,22 @@ def test_gradient_vanishes_at_the_fitted_point(spark, scratch_dir):
     assert np.abs((chance - y).T @ x + penalty).max() < 1e-5
 
 
+def test_unlike_curvatures_take_few_passes():
+    """Rare and common terms bend the objective very differently, and each request costs a pass over all documents."""
+    bends, best = np.append(np.geomspace(1e3, 1e6, 20), np.ones(380)), np.linspace(-1, 1, 400)
+    run = _descend(np.zeros(400), 1e-6)
+    asked, passes = next(run), 0
+    try:
+        while True:
+            passes += 1
+            point, way = asked
+            off = point - best
+            asked = run.send((float(bends @ (off**2 / 2 + off**4 / 4)), bends * (off + off**3)) if way is None else (0.0, bends * (1 + 3 * off**2) * way))
+    except StopIteration as end:
+        assert np.abs(end.value - best).max() < 1e-5
+    assert passes < 400
+
+
 def test_top_k_per_group_beyond_a_thousand(spark):
     frame = spark.range(5000).select((F.col("id") % 2).alias("g"), "id")
     top = top_k_per_group(frame, ["g"], [F.desc("id")], 2000).where("g = 1").orderBy("rank").collect()
