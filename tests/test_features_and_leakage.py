@@ -55,3 +55,9 @@ def test_terms_are_selected_on_one_side_or_on_all_documents(spark):
     assert tested and not tested & found["train"] and tested <= found["all"]
     with pytest.raises(ValueError, match="select_on"):
         classification.fit_presence(spark, "", docs=docs, select_on="test")
+
+
+def test_term_totals_count_occurrences_and_documents(spark):
+    docs = spark.createDataFrame([("goal goal match a",), ("goal",), ("",), (None,)], "clean_text string")
+    found = {r["term"]: (r["occurrences"], r["documents"]) for r in features.tfidf_term_totals(docs).collect()}
+    assert found == {"goal": (3, 2), "match": (1, 1)}
