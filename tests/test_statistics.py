@@ -89,6 +89,17 @@ def test_tfidf_weights(rows):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def test_occurrences_are_the_ngrams_of_every_row_and_one_marker(spark):
+    # Made-up texts: short ones, an empty one, empty tokens at the ends, and none.
+    texts = [("a b c a b",), ("a",), ("",), (" a  b ",), (None,)]
+    rows = stats.with_tokens(spark.createDataFrame(texts, "text string")).withColumn("label", F.lit("x"))
+    listed = stats.ngram_rows(rows, [1, 2, 3], keep=["label"])
+    expected = listed.select("label", "n", F.explode(F.concat("ngrams", F.array(F.lit(None).cast("string")))).alias("term"))
+    found = stats.ngram_occurrences(rows, [1, 2, 3], ["label"], mark=True)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert sorted(map(repr, stats.ngram_occurrences(rows, [1, 2, 3], ["label"]).collect())) == sorted(map(repr, expected.where("term is not null").collect()))
+
+
 def test_frequent_terms_bounds_with_pruning(spark):
     # Made-up skewed token stream; the small summary forces pruning.
     words = [("w%d" % (i % 7),) for i in range(2000)] + [("r%d" % i,) for i in range(3000)]
