@@ -100,6 +100,21 @@ def test_occurrences_are_the_ngrams_of_every_row_and_one_marker(spark):
     assert sorted(map(repr, stats.ngram_occurrences(rows, [1, 2, 3], ["label"]).collect())) == sorted(map(repr, expected.where("term is not null").collect()))
 
 
+def test_documents_are_weighted_without_a_shuffle(rows):
+    idf = features.vocabulary_idf(rows)
+    doc_terms = features.tfidf_document_terms(rows, ["doc_id"])
+    table = features.idf_table(features.tfidf_vocabulary(doc_terms), rows.agg(F.count("*").alias("n")))
+    expected = {(r.doc_id, r.term): r.weight for r in features.tfidf_weights(doc_terms, table, ["doc_id"]).collect()}
+    vectors = features.tfidf_vectors(rows, idf)
+    found = features.weight_rows(vectors, idf, ["doc_id"])
+    assert {(r.doc_id, r.term): r.weight for r in found.collect()} == pytest.approx(expected)
+    best = features.top_terms_per_document(vectors, idf, ["doc_id"], 2)
+    assert [(r.rank, r.term) for r in best.where("doc_id = 4").orderBy("rank").collect()] == [(1, "law"), (2, "vote")]
+    assert [(r.rank, r.term) for r in best.where("doc_id = 3").orderBy("rank").collect()] == [(1, "law"), (2, "vote")]
+    for result in (found, best):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_terms_bounds_with_pruning(spark):
     # Made-up skewed token stream; the small summary forces pruning.
     words = [("w%d" % (i % 7),) for i in range(2000)] + [("r%d" % i,) for i in range(3000)]
