@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lexicorp.operators import features
+from lexicorp.operators import features, selection, stats
 from lexicorp.plans import classification, jobs, leakage
 
 
@@ -61,3 +61,16 @@ def test_term_totals_count_occurrences_and_documents(spark):
     docs = spark.createDataFrame([("goal goal match a",), ("goal",), ("",), (None,)], "clean_text string")
     found = {r["term"]: (r["occurrences"], r["documents"]) for r in features.tfidf_term_totals(docs).collect()}
     assert found == {"goal": (3, 2), "match": (1, 1)}
+
+
+def test_selected_terms_are_computed_once_and_found_without_a_shuffle(spark):
+    # Made-up terms and texts.
+    ranked = [(1, 1, "b", "x"), (1, 2, "zz", "x"), (1, 3, "a", "x"), (2, 1, "a b", "x")]
+    top = spark.createDataFrame(ranked, "n int, rank int, term string, label string")
+    terms = selection.require_terms(selection.feature_term_names(top))
+    docs = stats.with_tokens(spark.createDataFrame([(1, "a b a"), (2, "c"), (3, None)], "id int, text string"))
+    for n, expected in ((1, {1: [1, 3], 2: []}), (2, {1: [1]})):
+        found = features.presence_positions(docs, terms, n)
+        assert {r.id: r.positions for r in found.collect()} == expected
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in terms._jdf.queryExecution().executedPlan().toString()
