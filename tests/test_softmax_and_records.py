@@ -9,7 +9,7 @@ from lexicorp.operators.association import term_mutual_information
 from lexicorp.operators.labeling import Lexicon, confidence_histogram, with_labels
 from lexicorp.operators.models import label_index_table
 from lexicorp.operators.ranking import top_k_per_group
-from lexicorp.operators.softmax import _descend, fit_softmax
+from lexicorp.operators.softmax import Problem, _Batch, _Curvature, _descend, fit_softmax
 from lexicorp.operators.stats import with_tokens
 from lexicorp.sources.fingerprint import list_names, read_text, write_text
 from lexicorp.sources.json_dumps import ingest_section_files
@@ -48,6 +48,32 @@ def test_unlike_curvatures_take_few_passes():
     assert passes < 400
 
 
+def test_some_rows_show_how_the_objective_bends():
+    """Made-up documents of common and rare terms, each weighing 10 times: half of them save many passes over all."""
+    rng, size, terms = np.random.default_rng(0), 3000, 300
+    odds = 1 / np.arange(1, terms + 1)
+    at = np.concatenate([rng.choice(terms, 20, replace=False, p=odds / odds.sum()) for _ in range(size)])
+    label = (at.reshape(size, 20).sum(axis=1) + rng.integers(0, 400, size)) % 3
+    rows, problem = _Batch(np.full(size, 20), at, np.full(len(at), 20**-0.5), label, None), Problem(10.0)
+    held, found, passes = rows.taken(np.arange(0, size, 2)), [], []
+    for curvature in (None, lambda point: _Curvature(held, 2, problem, point.reshape(3, -1), 1500)):
+        run = _descend(np.zeros(3 * (terms + 1)), 1e-5, curvature)
+        asked, asks = next(run), 0
+        try:
+            while True:
+                asks += 1
+                weights, way = (None if a is None else a.reshape(3, -1) for a in asked)
+                loss, gradient = rows.sums(problem, weights, way)
+                plain = (weights if way is None else way).copy()
+                plain[:, -1] = 0
+                asked = run.send((10 * loss + (plain**2).sum() / 2, (10 * gradient + plain).ravel()))
+        except StopIteration as end:
+            found.append(end.value)
+            passes.append(asks)
+    assert np.abs(found[0] - found[1]).max() < 1e-5
+    assert passes[1] < 0.6 * passes[0]
+
+
 def test_top_k_per_group_beyond_a_thousand(spark):
     frame = spark.range(5000).select((F.col("id") % 2).alias("g"), "id")
     top = top_k_per_group(frame, ["g"], [F.desc("id")], 2000).where("g = 1").orderBy("rank").collect()
