@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lexicorp.operators import association, stats
 from lexicorp.operators.corpus import latest_revisions
-from lexicorp.plans import deliveries
+from lexicorp.plans import deliveries, jobs, queries
 from lexicorp.plans.deliveries import DeliveryMerge
-from lexicorp.sources import json_dumps
+from lexicorp.sources import json_dumps, tables
 from lexicorp.sources.reuse import ReusableOutputs
 from lexicorp.sources.tables import ARTICLES_SCHEMA
 from lexicorp.sources.term_lists import read_term_list, write_term_list
@@ -162,3 +163,10 @@ def test_many_small_files_make_one_batch(spark, scratch_dir):
     _made_up_articles(spark).repartition(30).write.parquet(f"{scratch_dir}/source")
     streams.word_counts(spark, f"{scratch_dir}/source", f"{scratch_dir}/out", f"{scratch_dir}/progress")
     assert len(list(sinks.BatchCommitLog(spark, f"{scratch_dir}/out").newest_first())) == 1
+
+
+def test_a_large_row_group_is_spread_over_more_tasks_than_cores(spark, scratch_dir, monkeypatch):
+    spark.range(2000).selectExpr("id AS article_id", "md5(string(id)) AS text").coalesce(1).write.parquet(f"{scratch_dir}/articles.parquet")
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    rows = tables.articles(spark, scratch_dir, ["article_id"])
+    assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism and rows.distinct().count() == 2000
