@@ -170,3 +170,12 @@ def test_a_large_row_group_is_spread_over_more_tasks_than_cores(spark, scratch_d
     monkeypatch.setattr(tables, "TASK_BYTES", 1000)
     rows = tables.articles(spark, scratch_dir, ["article_id"])
     assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism and rows.distinct().count() == 2000
+
+
+def test_ngrams_are_counted_once(spark, small_dir, monkeypatch):
+    counted = []
+    count = association.ngram_occurrences
+    monkeypatch.setattr(association, "ngram_occurrences", lambda *a, **k: counted.append(1) or count(*a, **k))
+    monkeypatch.setattr(stats, "ngram_occurrences", lambda *a, **k: counted.append(1) or count(*a, **k))
+    jobs.ngram_feature_job(spark, small_dir, k=7)
+    assert len(counted) == 1
