@@ -60,12 +60,14 @@ def feature_term_names(top: DataFrame) -> DataFrame:
     )
 
 
-def require_terms(terms: DataFrame) -> DataFrame:
-    """The selected terms, computed once however often they are used; an empty list is an error.
+def computed_once(terms: DataFrame) -> DataFrame:
+    """The selected terms, computed once however often they are used.  The list is short: at most k terms for each n."""
+    return terms.sparkSession.createDataFrame(terms.collect(), terms.schema)
+
 
-    A model without features is useless.  The list is short: at most k terms for each n.
-    """
-    found = terms.collect()
-    if not found:
+def require_terms(terms: DataFrame) -> DataFrame:
+    """:func:`computed_once`, but an empty list is an error: a model without features is useless."""
+    found = computed_once(terms)
+    if found.isEmpty():
         raise ValueError("no usable feature terms were selected")
-    return terms.sparkSession.createDataFrame(found, terms.schema)
+    return found

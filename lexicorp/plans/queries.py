@@ -283,7 +283,7 @@ def ranked_terms_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_bigram_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-20 unigrams that begin a top-20 bigram."""
-    head = selection.ranked_terms_head(top_pmi_selection(spark, data_dir, SELECTED_ORDERS), 20)
+    head = selection.computed_once(selection.ranked_terms_head(top_pmi_selection(spark, data_dir, SELECTED_ORDERS), 20))
     return selection.unigram_bigram_overlap(head)
 
 

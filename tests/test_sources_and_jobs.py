@@ -179,3 +179,8 @@ def test_ngrams_are_counted_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(stats, "ngram_occurrences", lambda *a, **k: counted.append(1) or count(*a, **k))
     jobs.ngram_feature_job(spark, small_dir, k=7)
     assert len(counted) == 1
+
+
+def test_selected_terms_are_not_counted_again(spark, small_dir):
+    found = queries.unigram_bigram_overlap(spark, small_dir)
+    assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
