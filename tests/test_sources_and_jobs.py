@@ -184,3 +184,10 @@ def test_ngrams_are_counted_once(spark, small_dir, monkeypatch):
 def test_selected_terms_are_not_counted_again(spark, small_dir):
     found = queries.unigram_bigram_overlap(spark, small_dir)
     assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_term_lists_are_written_from_one_selection(spark, small_dir, monkeypatch):
+    plans, write = [], jobs.write_term_list
+    monkeypatch.setattr(jobs, "write_term_list", lambda top, path: plans.append(top._jdf.queryExecution().optimizedPlan().toString()) or write(top, path))
+    jobs.term_list_round_trip(spark, small_dir)
+    assert len(plans) == 2 and not any("parquet" in plan for plan in plans)
